@@ -310,18 +310,16 @@ def lookup_normalised(spark: SparkSession, root: str) -> DataFrame:
         t.entrance.where(F.col("is_official") & F.col("house_number").isNotNull() & F.col("postal_code").isNotNull())
         .join(t.street.where(F.col("abbreviation").isNotNull()).select("esid", "abbreviation"), "esid")
         .orderBy("egaid")
-        .select("abbreviation", "house_number", "postal_code")
+        .select(
+            F.upper("abbreviation").alias("street"),
+            F.concat(F.lit(" "), F.upper("house_number"), F.lit(" ")).alias("house"),
+            F.concat(F.col("postal_code").cast("string"), F.lit("12")).alias("zip"),
+        )
         .first()
     )
     if probe is None:
         return lookups.lookup_normalised(t.entrance, t.street, "", "", "").limit(0)
-    return lookups.lookup_normalised(
-        t.entrance,
-        t.street,
-        probe.abbreviation.upper(),
-        f" {probe.house_number.upper()} ",
-        f"{probe.postal_code}12",
-    )
+    return lookups.lookup_normalised(t.entrance, t.street, probe.street, probe.house, probe.zip)
 
 
 def matches_for_entrance(spark: SparkSession, root: str) -> DataFrame:
