@@ -117,12 +117,13 @@ def _incomplete(keys: DataFrame) -> DataFrame:
 
 
 def _address_join(keys: DataFrame, reg: DataFrame, how: str = "inner") -> DataFrame:
+    """Join subscription keys (alias ``k``) to register keys (alias ``r``) on the address."""
     cond = [
-        keys.postal_code == reg.postal_code,
-        keys.house_number == reg.house_number,
-        keys.street_name == reg.street_key,
+        F.col("k.postal_code") == F.col("r.postal_code"),
+        F.col("k.house_number") == F.col("r.house_number"),
+        F.col("k.street_name") == F.col("r.street_key"),
     ]
-    return keys.join(reg, cond, how)
+    return keys.alias("k").join(reg.alias("r"), cond, how)
 
 
 def pending_subscriptions(subscription: DataFrame, link: DataFrame) -> DataFrame:
@@ -139,7 +140,7 @@ def match_relaxed(subscription: DataFrame, link: DataFrame, register: DataFrame)
     """
     keys = _complete(pending_subscriptions(subscription, link))
     reg = register_address_keys(register)
-    return _address_join(keys, reg).select(F.col("id").alias("subscription_id"), reg.egaid)
+    return _address_join(keys, reg).select(F.col("k.id").alias("subscription_id"), F.col("r.egaid"))
 
 
 def _register_summary(register: DataFrame) -> DataFrame:
@@ -167,14 +168,12 @@ def address_candidates(keys: DataFrame, register: DataFrame) -> DataFrame:
     carried = [c for c in keys.columns]
     complete = _complete(keys)
     joined = _address_join(complete, summary, "left")
-    city_ok = F.coalesce(F.like(complete.locality, like_contains_pattern(summary.location)), F.lit(False))
-    grouped = joined.groupBy(
-        *[complete[c] for c in carried]
-    ).agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("candidates"),
-        F.min("lo").alias("min_egaid"),
-        F.max("hi").alias("max_egaid"),
-        F.min(F.when(city_ok, F.col("lo"))).alias("strict_egaid"),
+    city_ok = F.coalesce(F.like(F.col("k.locality"), like_contains_pattern(F.col("r.location"))), F.lit(False))
+    grouped = joined.groupBy(*[F.col(f"k.{c}").alias(c) for c in carried]).agg(
+        F.coalesce(F.sum("r.n"), F.lit(0)).cast("bigint").alias("candidates"),
+        F.min("r.lo").alias("min_egaid"),
+        F.max("r.hi").alias("max_egaid"),
+        F.min(F.when(city_ok, F.col("r.lo"))).alias("strict_egaid"),
     )
     rest = _incomplete(keys).select(
         *carried,
@@ -220,16 +219,7 @@ def pending_without_official(subscription: DataFrame, link: DataFrame, register:
     """Pending subscriptions that no official entrance meets on the address; ``egaid`` NULL."""
     keys = pending_subscriptions(subscription, link)
     official = register_address_keys(register.where(F.col("is_official")))
-    complete = _complete(keys)
-    unmatched = complete.join(
-        official,
-        [
-            complete.postal_code == official.postal_code,
-            complete.house_number == official.house_number,
-            complete.street_name == official.street_key,
-        ],
-        "left_anti",
-    )
+    unmatched = _address_join(_complete(keys), official, "left_anti")
     out = unmatched.select("id").unionByName(_incomplete(keys).select("id"))
     return out.select(F.col("id").alias("subscription_id"), F.lit(None).cast("bigint").alias("egaid"))
 
@@ -268,14 +258,14 @@ def candidate_review(
     )
     reg = register_address_keys(register)
     pairs = _address_join(keys, reg)
-    per_sub = Window.partitionBy(keys.id, keys.postal_code, keys.house_number, keys.street_name)
+    per_sub = Window.partitionBy("k.id", "k.postal_code", "k.house_number", "k.street_name")
     raw = entrance.select(F.col("egaid").alias("_e_egaid"), F.col("locality").alias("_locality"))
     out = pairs.select(
-        keys.id.alias("subscription_id"),
-        reg.egaid,
-        keys.raw_city.alias("city"),
-        reg.is_official,
-        F.coalesce(F.like(keys.locality, like_contains_pattern(reg.location)), F.lit(False)).alias(
+        F.col("k.id").alias("subscription_id"),
+        F.col("r.egaid").alias("egaid"),
+        F.col("k.raw_city").alias("city"),
+        F.col("r.is_official").alias("is_official"),
+        F.coalesce(F.like(F.col("k.locality"), like_contains_pattern(F.col("r.location"))), F.lit(False)).alias(
             "city_matches"
         ),
         F.count("*").over(per_sub).alias("candidates"),

@@ -27,13 +27,28 @@ def read_attachment_files(spark: SparkSession, files_dir: str, manifest: DataFra
     """Incoming attachments: each manifest row joined to the bytes of its file.
 
     ``manifest.file`` is the file name inside ``files_dir``. Files without a manifest row
-    are ignored; a manifest row without a file drops out.
+    are ignored; a manifest row without a file drops out. Spark's file scans skip files of
+    zero length, so those are taken from the folder listing (names only) and given an
+    empty payload; an empty attachment is still an attachment.
     """
     files = (
         spark.read.format("binaryFile")
         .load(files_dir)
         .select(F.element_at(F.split("path", "/"), -1).alias("file"), F.col("content").alias("payload"))
     )
+    empty = _empty_files(spark, files_dir)
+    if empty:
+        files = files.unionByName(
+            spark.createDataFrame([(name, bytearray()) for name in empty], "file string, payload binary")
+        )
     return manifest.join(files, "file").select(
         "mail_uid", "attachment_id", "filename", "mail_timestamp", "payload"
     )
+
+
+def _empty_files(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the zero-length files directly inside ``folder``."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in fs.listStatus(path) if s.isFile() and s.getLen() == 0]
