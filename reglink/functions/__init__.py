@@ -10,6 +10,7 @@ from reglink.functions.json import (
     expand_json_fields,
     is_json_object,
     is_json_number,
+    with_contact,
 )
 from reglink.functions.dates import contract_cutoff, strict_date
 
@@ -28,5 +29,6 @@ __all__ = [
     "postal_text",
     "strict_date",
     "text_key",
+    "with_contact",
     "zip_key",
 ]

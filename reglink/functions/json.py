@@ -33,8 +33,8 @@ CUSTOM_FIELDS: dict[str, str] = {
     "circuit_contract_expiring_date": "date",
 }
 
-# Removes JSON string literals, so that brackets inside strings are not counted.
-_JSON_STRING = r'"(?:[^"\\]|\\.)*"'
+# JSON string literals, written as an unrolled loop so that long strings match quickly.
+_JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 _NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
@@ -48,21 +48,24 @@ def _count_char(c: Column, ch: str) -> Column:
 
 
 def is_json_object(c: Column | str) -> Column:
-    """True when the text is one well-formed JSON object, False otherwise, NULL for NULL.
+    """True when the text is one well-formed JSON object; False otherwise, NULL included.
 
     ``json_object_keys`` rejects invalid JSON and any value that is not an object, but like
     every Jackson-based reader it stops after the first value. The second test rejects text
     that continues after the object, such as ``{"a":1}}`` or ``{"a":1} x``: outside string
     literals the brackets must balance and the text must end with the closing brace.
+    The tests are combined arithmetically rather than with AND, so that Spark computes the
+    stripped text once per row instead of once per use.
     """
     text = _col(c)
-    bare = F.regexp_replace(text, _JSON_STRING, '""')
-    balanced = (
-        (_count_char(bare, "{") == _count_char(bare, "}"))
-        & (_count_char(bare, "[") == _count_char(bare, "]"))
-        & bare.rlike(r"\}\s*$")
+    bare = F.regexp_replace(text, _JSON_STRING, "")
+    unbalanced = (
+        F.abs(_count_char(bare, "{") - _count_char(bare, "}"))
+        + F.abs(_count_char(bare, "[") - _count_char(bare, "]"))
+        + F.when(bare.rlike(r"\}\s*$"), 0).otherwise(1)
+        + F.when(F.json_object_keys(text).isNull(), 1).otherwise(0)
     )
-    return F.when(text.isNotNull(), F.json_object_keys(text).isNotNull() & balanced)
+    return F.coalesce(unbalanced == 0, F.lit(False))
 
 
 def _struct_of(fields: Mapping[str, T.DataType]) -> T.StructType:
@@ -84,6 +87,16 @@ def contact_fields(c: Column | str = "contact") -> Column:
     return parse_json_object(c, _struct_of({k: T.StringType() for k in CONTACT_COLUMNS}))
 
 
+def with_contact(df, column: str = "contact", into: str = "_contact"):
+    """``df`` with the parsed contact struct as column ``into``.
+
+    Parse once in its own projection, then read fields from the struct: Spark keeps an
+    expensive expression that is used several times in a projection of its own, whereas
+    one projection with several field reads would parse the text once per field.
+    """
+    return df.withColumn(into, contact_fields(column))
+
+
 def contact_columns(parsed: Column, keys: Iterable[str] | None = None) -> list[Column]:
     """Output columns (snake-case names) for the chosen contact keys of a parsed struct."""
     chosen = list(keys) if keys is not None else list(CONTACT_COLUMNS)

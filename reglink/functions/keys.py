@@ -16,9 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters removed by the text key: Java's \s is exactly the ASCII whitespace set
-# (space, tab, LF, VT, FF, CR); no-break spaces are kept.
-TEXT_KEY_DELETE = r"[\s.-]+"
+# Characters deleted by the text key: the ASCII whitespace set (space, tab, LF, VT, FF, CR),
+# the dot and the hyphen. No-break spaces are kept.
+TEXT_KEY_DELETE = " \t\n\u000b\f\r.-"
 
 # Length of the postal-code prefix compared against the register.
 ZIP_KEY_LENGTH = 4
@@ -29,8 +29,12 @@ def _col(c: Column | str) -> Column:
 
 
 def text_key(c: Column | str) -> Column:
-    """Lower-case, trim outer spaces and delete whitespace, dots and hyphens."""
-    return F.regexp_replace(F.trim(F.lower(_col(c))), TEXT_KEY_DELETE, "")
+    """Lower-case and delete whitespace, dots and hyphens (which also trims the ends).
+
+    ``translate`` with an empty replacement deletes the listed characters; it gives the
+    same text as a regular-expression replacement at a fraction of the cost.
+    """
+    return F.translate(F.lower(_col(c)), TEXT_KEY_DELETE, "")
 
 
 def house_key(c: Column | str) -> Column:

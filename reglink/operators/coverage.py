@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reglink.functions.json import contact_columns, contact_fields
+from reglink.functions.json import contact_columns, contact_fields, with_contact
 from reglink.functions.keys import zip_key
 from reglink.operators.matching import usable_buildings
 
@@ -28,22 +28,22 @@ def _link_rows(link: DataFrame) -> DataFrame:
 def failed_running(subscription: DataFrame, link: DataFrame) -> DataFrame:
     """Running subscriptions whose link row has a NULL ``egaid``, with contact columns."""
     failed = _link_rows(link).where(F.col("egaid").isNull())
-    j = _running(subscription).join(failed, "id")
-    return j.select(F.col("id").alias("subscription_id"), "egaid", *contact_columns(contact_fields()))
+    j = with_contact(_running(subscription).join(failed, "id"))
+    return j.select(F.col("id").alias("subscription_id"), "egaid", *contact_columns(F.col("_contact")))
 
 
 def attempted_running(subscription: DataFrame, link: DataFrame) -> DataFrame:
     """Running subscriptions with any link row, failed ones included."""
-    j = _running(subscription).join(_link_rows(link), "id")
-    return j.select(F.col("id").alias("subscription_id"), "egaid", *contact_columns(contact_fields()))
+    j = with_contact(_running(subscription).join(_link_rows(link), "id"))
+    return j.select(F.col("id").alias("subscription_id"), "egaid", *contact_columns(F.col("_contact")))
 
 
 def pending_with_contact(subscription: DataFrame, link: DataFrame) -> DataFrame:
     """Subscriptions in any state with a non-NULL contact and no link row."""
-    j = subscription.where(F.col("contact").isNotNull()).join(
-        _link_rows(link).select("id"), "id", "left_anti"
+    j = with_contact(
+        subscription.where(F.col("contact").isNotNull()).join(_link_rows(link).select("id"), "id", "left_anti")
     )
-    return j.select(F.col("id").alias("subscription_id"), *contact_columns(contact_fields()))
+    return j.select(F.col("id").alias("subscription_id"), *contact_columns(F.col("_contact")))
 
 
 def unresolved_running(subscription: DataFrame, link: DataFrame) -> DataFrame:
@@ -51,10 +51,8 @@ def unresolved_running(subscription: DataFrame, link: DataFrame) -> DataFrame:
 
     A left join keeps both kinds; an anti join to all link rows would lose the failed ones.
     """
-    j = _running(subscription).join(_link_rows(link), "id", "left").where(F.col("egaid").isNull())
-    return j.select(
-        F.col("id").alias("subscription_id"), *contact_columns(contact_fields()), "egaid"
-    )
+    j = with_contact(_running(subscription).join(_link_rows(link), "id", "left").where(F.col("egaid").isNull()))
+    return j.select(F.col("id").alias("subscription_id"), *contact_columns(F.col("_contact")), "egaid")
 
 
 def matches_with_entrance(link: DataFrame, entrance: DataFrame) -> DataFrame:
@@ -97,8 +95,7 @@ def postal_code_match_rates(subscription: DataFrame, link: DataFrame) -> DataFra
     Grouping combines partial counts on the map side, so a hot postal code costs no more
     than any other.
     """
-    c = contact_fields()
-    keyed = subscription.select("id", zip_key(c.zip).alias("postal_code"))
+    keyed = subscription.select("id", zip_key(contact_fields().getField("zip")).alias("postal_code"))
     linked = link.select(F.col("subscription_id").alias("id"), "egaid")
     j = keyed.join(linked, "id", "left")
     agg = j.groupBy("postal_code").agg(
@@ -131,8 +128,8 @@ def standardised_addresses(
     subscription: DataFrame, link: DataFrame, entrance: DataFrame, street: DataFrame
 ) -> DataFrame:
     """Each linked subscription's typed address beside its register address."""
-    c = contact_fields()
-    typed = subscription.select(
+    c = F.col("_contact")
+    typed = with_contact(subscription.select("id", "contact")).select(
         F.col("id").alias("subscription_id"),
         c.street.alias("typed_street"),
         c.streetNumber.alias("typed_number"),

@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reglink.functions.json import contact_fields, is_json_object
+from reglink.functions.json import with_contact
 from reglink.functions.keys import house_key, like_contains_pattern, postal_text, text_key, zip_key
 
 # Building statuses that make a building unusable for linking.
@@ -41,7 +41,7 @@ def subscription_keys(subscription: DataFrame, keep: tuple[str, ...] = ()) -> Da
     The contact JSON is parsed once. ``keep`` names raw contact keys (such as ``city``) to
     carry along as ``raw_<key>`` for reports.
     """
-    c = contact_fields("contact")
+    c = F.col("_contact")
     cols = [
         F.col("id"),
         text_key(c.street).alias("street_name"),
@@ -50,7 +50,7 @@ def subscription_keys(subscription: DataFrame, keep: tuple[str, ...] = ()) -> Da
         zip_key(c.zip).alias("postal_code"),
     ]
     cols += [c.getField(k).alias(f"raw_{k}") for k in keep]
-    return subscription.select(*cols)
+    return with_contact(subscription.select("id", "contact")).select(*cols)
 
 
 def usable_buildings(building: DataFrame, excluded: tuple[str, ...] = EXCLUDED_STATUSES) -> DataFrame:
@@ -110,18 +110,32 @@ def _complete(keys: DataFrame) -> DataFrame:
     )
 
 
-def _incomplete(keys: DataFrame) -> DataFrame:
-    return keys.where(
-        F.col("street_name").isNull() | F.col("house_number").isNull() | F.col("postal_code").isNull()
+def _salted(keys: DataFrame) -> DataFrame:
+    """Add join keys ``_jp, _jh, _js`` that spread rows with a NULL key part.
+
+    A row with a NULL part can match nothing. Its postal and house join keys become NULL,
+    so it still matches nothing, and its street join key becomes a per-row value, so such
+    rows hash across all partitions instead of piling into one.
+    """
+    complete = (
+        F.col("street_name").isNotNull() & F.col("house_number").isNotNull() & F.col("postal_code").isNotNull()
+    )
+    salt = F.concat(F.lit("\u0000"), F.col("id").cast("string"))
+    return keys.select(
+        "*",
+        F.when(complete, F.col("postal_code")).alias("_jp"),
+        F.when(complete, F.col("house_number")).alias("_jh"),
+        F.when(complete, F.col("street_name")).otherwise(salt).alias("_js"),
     )
 
 
-def _address_join(keys: DataFrame, reg: DataFrame, how: str = "inner") -> DataFrame:
+def _address_join(keys: DataFrame, reg: DataFrame, how: str = "inner", salted: bool = False) -> DataFrame:
     """Join subscription keys (alias ``k``) to register keys (alias ``r``) on the address."""
+    p, h, st = ("_jp", "_jh", "_js") if salted else ("postal_code", "house_number", "street_name")
     cond = [
-        F.col("k.postal_code") == F.col("r.postal_code"),
-        F.col("k.house_number") == F.col("r.house_number"),
-        F.col("k.street_name") == F.col("r.street_key"),
+        F.col(f"k.{p}") == F.col("r.postal_code"),
+        F.col(f"k.{h}") == F.col("r.house_number"),
+        F.col(f"k.{st}") == F.col("r.street_key"),
     ]
     return keys.alias("k").join(reg.alias("r"), cond, how)
 
@@ -162,27 +176,22 @@ def address_candidates(keys: DataFrame, register: DataFrame) -> DataFrame:
     Input is ``subscription_keys`` output (extra columns are carried). Output adds
     ``candidates`` (distinct entrances meeting the address, 0 when none or not computable),
     ``min_egaid``, ``max_egaid`` and ``strict_egaid`` (smallest entrance whose locality key
-    the typed town contains, or NULL).
+    the typed town contains, or NULL). Each subscription's keys are computed once and its
+    rows stay in one left join; the aggregation reuses the join's partitioning.
     """
     summary = _register_summary(register)
-    carried = [c for c in keys.columns]
-    complete = _complete(keys)
-    joined = _address_join(complete, summary, "left")
+    carried = list(keys.columns)
+    joined = _address_join(_salted(keys), summary, "left", salted=True)
     city_ok = F.coalesce(F.like(F.col("k.locality"), like_contains_pattern(F.col("r.location"))), F.lit(False))
-    grouped = joined.groupBy(*[F.col(f"k.{c}").alias(c) for c in carried]).agg(
+    grouped = joined.groupBy(
+        F.col("k._jp"), F.col("k._jh"), F.col("k._js"), *[F.col(f"k.{c}").alias(c) for c in carried]
+    ).agg(
         F.coalesce(F.sum("r.n"), F.lit(0)).cast("bigint").alias("candidates"),
         F.min("r.lo").alias("min_egaid"),
         F.max("r.hi").alias("max_egaid"),
         F.min(F.when(city_ok, F.col("r.lo"))).alias("strict_egaid"),
     )
-    rest = _incomplete(keys).select(
-        *carried,
-        F.lit(0).cast("bigint").alias("candidates"),
-        F.lit(None).cast("bigint").alias("min_egaid"),
-        F.lit(None).cast("bigint").alias("max_egaid"),
-        F.lit(None).cast("bigint").alias("strict_egaid"),
-    )
-    return grouped.unionByName(rest)
+    return grouped.drop("_jp", "_jh", "_js")
 
 
 def match_strict(subscription: DataFrame, register: DataFrame) -> DataFrame:
@@ -217,11 +226,10 @@ def single_claim_entrances(subscription: DataFrame, link: DataFrame, register: D
 
 def pending_without_official(subscription: DataFrame, link: DataFrame, register: DataFrame) -> DataFrame:
     """Pending subscriptions that no official entrance meets on the address; ``egaid`` NULL."""
-    keys = pending_subscriptions(subscription, link)
+    keys = _salted(pending_subscriptions(subscription, link))
     official = register_address_keys(register.where(F.col("is_official")))
-    unmatched = _address_join(_complete(keys), official, "left_anti")
-    out = unmatched.select("id").unionByName(_incomplete(keys).select("id"))
-    return out.select(F.col("id").alias("subscription_id"), F.lit(None).cast("bigint").alias("egaid"))
+    unmatched = _address_join(keys, official, "left_anti", salted=True)
+    return unmatched.select(F.col("id").alias("subscription_id"), F.lit(None).cast("bigint").alias("egaid"))
 
 
 def ambiguous_subscriptions(subscription: DataFrame, link: DataFrame, register: DataFrame) -> DataFrame:
@@ -291,11 +299,11 @@ def unmatched_by_reason(subscription: DataFrame, link: DataFrame, register: Data
     running = subscription.where(F.col("state") == "RUNNING")
     linked = link.select(F.col("subscription_id").alias("id"), F.col("egaid").alias("_link_egaid"))
     unresolved = running.join(linked, "id", "left").where(F.col("_link_egaid").isNull())
-    c = contact_fields("contact")
-    keyed = unresolved.select(
+    c = F.col("_contact")
+    keyed = with_contact(unresolved.select("id", "contact")).select(
         "id",
         F.col("contact").isNull().alias("_no_contact"),
-        F.coalesce(~is_json_object("contact"), F.lit(False)).alias("_malformed"),
+        (F.col("contact").isNotNull() & c.isNull()).alias("_malformed"),
         (c.street.isNull() | c.streetNumber.isNull() | c.zip.isNull()).alias("_missing"),
         text_key(c.street).alias("street_name"),
         text_key(c.city).alias("locality"),

@@ -15,7 +15,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reglink.functions.json import contact_fields
+from reglink.functions.json import contact_columns, with_contact
 from reglink.operators import contracts, coverage, duplicates, ingest, integrity, lookups, maintenance, matching, quality
 from reglink.sources.schemas import SCHEMAS, USERS_SCHEMA
 from reglink.sources.snapshots import SnapshotTable
@@ -371,10 +371,8 @@ def expand_custom_fields(spark: SparkSession, root: str) -> DataFrame:
 
 
 def expand_contact_fields(spark: SparkSession, root: str) -> DataFrame:
-    from reglink.functions.json import contact_columns
-
-    sub = Tables(spark, root).subscription
-    return sub.select("id", *contact_columns(contact_fields()))
+    sub = with_contact(Tables(spark, root).subscription.select("id", "contact"))
+    return sub.select("id", *contact_columns(F.col("_contact")))
 
 
 def customer_total_spent(spark: SparkSession, root: str) -> DataFrame:
@@ -436,9 +434,10 @@ def renumber_user_ids(spark: SparkSession, root: str) -> DataFrame:
 def append_user_ids(spark: SparkSession, root: str) -> DataFrame:
     """Add a user for each distinct contact name not yet known, and store the user table."""
     t = Tables(spark, root)
-    c = contact_fields()
+    c = F.col("_contact")
     names = (
-        t.subscription.select(F.concat(c.firstName, F.lit(" "), c.lastName).alias("name"))
+        with_contact(t.subscription.select("contact"))
+        .select(F.concat(c.firstName, F.lit(" "), c.lastName).alias("name"))
         .where(F.col("name").isNotNull())
         .distinct()
         .join(t.app_user.where(F.col("name").isNotNull()).select("name"), "name", "left_anti")
