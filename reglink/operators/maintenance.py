@@ -73,13 +73,14 @@ def upsert_matches(
     counting as equal; it then takes ``run_ts``. A match can be overwritten by NULL. Stored
     rows without an incoming row are kept; nothing is deleted. Presence is tracked with
     flags, never inferred from a NULL ``egaid``. An incoming id that occurs twice fails the
-    job, so the result is never written. ``extra`` names further columns of ``new`` that
-    replace the stored ones on every incoming row (bookkeeping such as applied-change times).
+    job, so the result is never written. ``extra`` names further bookkeeping columns (such as
+    applied-change times): those present in ``new`` replace the stored ones on every
+    incoming row, the others keep their stored values.
     """
     incoming = new.groupBy("subscription_id").agg(
         F.count("*").alias("_n"),
         F.min("egaid").alias("_new_egaid"),
-        *[F.min(c).alias(f"_new_{c}") for c in extra],
+        *[F.min(c).alias(f"_new_{c}") for c in extra if c in new.columns],
     )
     stored_cols = [c for c in extra if c in matches.columns]
     stored = matches.select(
@@ -105,7 +106,8 @@ def upsert_matches(
     ]
     for c in extra:
         old = F.col(f"_old_{c}") if c in stored_cols else F.lit(None)
-        out.append(F.when(has_new, F.col(f"_new_{c}")).otherwise(old).alias(c))
+        new_value = F.col(f"_new_{c}") if c in new.columns else old
+        out.append(F.when(has_new, new_value).otherwise(old).alias(c))
     return j.select(*out)
 
 

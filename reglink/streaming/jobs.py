@@ -24,6 +24,9 @@ from reglink.sources.snapshots import SnapshotTable
 
 # Hidden state columns: the change last applied per id, to reject older late arrivals.
 APPLIED = ("_changed_at", "_received_at")
+# Hidden state columns: the link row as it was before the stream, so that an id whose
+# match returns to its original entrance keeps its original row, as in one batch.
+ORIGINAL = ("_orig_present", "_orig_egaid", "_orig_updated_at")
 
 
 def _seed(store: SnapshotTable, initial: DataFrame) -> None:
@@ -83,7 +86,9 @@ def start_match_stream(
     spark = changes.sparkSession
     store = SnapshotTable(spark, store_root)
     _seed(store, link.select("subscription_id", "egaid", "updated_at",
-                             *[F.lit(None).cast("timestamp").alias(c) for c in APPLIED]))
+                             *[F.lit(None).cast("timestamp").alias(c) for c in APPLIED],
+                             F.lit(True).alias("_orig_present"), F.col("egaid").alias("_orig_egaid"),
+                             F.col("updated_at").alias("_orig_updated_at")))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         done = store.last_batch_id()
@@ -112,7 +117,11 @@ def start_match_stream(
             ),
             "subscription_id",
         )
-        merged = upsert_matches(state, stamped, run_ts=F.current_timestamp(), extra=APPLIED)
+        merged = upsert_matches(state, stamped, run_ts=F.current_timestamp(), extra=APPLIED + ORIGINAL)
+        back = F.coalesce(F.col("_orig_present"), F.lit(False)) & F.col("egaid").eqNullSafe(F.col("_orig_egaid"))
+        merged = merged.withColumn(
+            "updated_at", F.when(back, F.col("_orig_updated_at")).otherwise(F.col("updated_at"))
+        )
         store.write(merged, batch_id=batch_id)
 
     writer = changes.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
