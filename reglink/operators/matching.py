@@ -64,12 +64,13 @@ def register_keys(
     building: DataFrame,
     street: DataFrame,
     excluded: tuple[str, ...] = EXCLUDED_STATUSES,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Match keys of every entrance of a usable building whose street exists.
 
     Columns: ``egaid, street_name, street_abbreviation, location, house_number, postal_code,
-    is_official``. A semi join to the usable buildings keeps repeated building rows from
-    repeating entrances.
+    is_official``, then ``raw_<column>`` for each entrance column named in ``carry``. A semi
+    join to the usable buildings keeps repeated building rows from repeating entrances.
     """
     usable = usable_buildings(building, excluded)
     return (
@@ -83,6 +84,7 @@ def register_keys(
             house_key("house_number").alias("house_number"),
             postal_text("postal_code").alias("postal_code"),
             "is_official",
+            *[F.col(c).alias(f"raw_{c}") for c in carry],
         )
     )
 
@@ -90,6 +92,7 @@ def register_keys(
 def register_address_keys(register: DataFrame) -> DataFrame:
     """One row per register entrance and distinct street key, NULL-keyed rows dropped."""
     street_keys = F.array_distinct(F.array_compact(F.array("street_name", "street_abbreviation")))
+    raw = [c for c in register.columns if c.startswith("raw_")]
     return register.where(
         F.col("postal_code").isNotNull() & F.col("house_number").isNotNull()
     ).select(
@@ -99,6 +102,7 @@ def register_address_keys(register: DataFrame) -> DataFrame:
         F.explode(street_keys).alias("street_key"),
         "location",
         "is_official",
+        *raw,
     )
 
 
@@ -158,9 +162,14 @@ def match_relaxed(subscription: DataFrame, link: DataFrame, register: DataFrame)
 
 
 def _register_summary(register: DataFrame) -> DataFrame:
-    """Per address key and locality: number of entrances and their smallest and largest id."""
+    """Per address key and locality: number of entrances and their smallest and largest id.
+
+    The rows are hash-partitioned on the address key alone. That satisfies both this
+    grouping (a finer key) and the join that follows, so the register is shuffled once.
+    """
     return (
         register_address_keys(register)
+        .repartition(*ADDRESS_KEYS)
         .groupBy(*ADDRESS_KEYS, "location")
         .agg(
             F.count("egaid").alias("n"),
@@ -252,11 +261,13 @@ def strict_relaxed_disagreements(subscription: DataFrame, register: DataFrame) -
 
 
 def candidate_review(
-    subscription: DataFrame, link: DataFrame, register: DataFrame, entrance: DataFrame
+    subscription: DataFrame, link: DataFrame, register: DataFrame, entrance: DataFrame | None = None
 ) -> DataFrame:
     """Relaxed candidate pairs with the typed town and the register locality side by side.
 
-    The per-subscription candidate count is a window over the subscription and its address
+    The register locality comes from ``register.raw_locality`` when the register carries it
+    (``register_keys(..., carry=("locality",))``), otherwise from ``entrance``. The
+    per-subscription candidate count is a window over the subscription and its address
     key; the join already partitions by that key, so the window adds no shuffle.
     """
     keys = _complete(
@@ -267,25 +278,26 @@ def candidate_review(
     reg = register_address_keys(register)
     pairs = _address_join(keys, reg)
     per_sub = Window.partitionBy("k.id", "k.postal_code", "k.house_number", "k.street_name")
-    raw = entrance.select(F.col("egaid").alias("_e_egaid"), F.col("locality").alias("_locality"))
+    carried = "raw_locality" in register.columns
     out = pairs.select(
         F.col("k.id").alias("subscription_id"),
         F.col("r.egaid").alias("egaid"),
         F.col("k.raw_city").alias("city"),
+        (F.col("r.raw_locality") if carried else F.lit(None).cast("string")).alias("locality"),
         F.col("r.is_official").alias("is_official"),
         F.coalesce(F.like(F.col("k.locality"), like_contains_pattern(F.col("r.location"))), F.lit(False)).alias(
             "city_matches"
         ),
         F.count("*").over(per_sub).alias("candidates"),
     )
+    if carried:
+        return out
+    if entrance is None:
+        raise ValueError("pass entrance, or a register that carries the raw locality")
+    raw = entrance.select(F.col("egaid").alias("_e_egaid"), F.col("locality").alias("_locality"))
     return out.join(raw, out.egaid == raw._e_egaid).select(
-        "subscription_id",
-        "egaid",
-        "city",
-        F.col("_locality").alias("locality"),
-        "is_official",
-        "city_matches",
-        "candidates",
+        "subscription_id", "egaid", "city", F.col("_locality").alias("locality"), "is_official",
+        "city_matches", "candidates",
     )
 
 

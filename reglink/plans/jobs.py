@@ -104,7 +104,8 @@ def strict_relaxed_disagreements(spark: SparkSession, root: str) -> DataFrame:
 
 def candidate_review(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return matching.candidate_review(t.subscription, t.link, _register(t), t.entrance)
+    register = matching.register_keys(t.entrance, t.building, t.street, carry=("locality",))
+    return matching.candidate_review(t.subscription, t.link, register)
 
 
 def unmatched_by_reason(spark: SparkSession, root: str) -> DataFrame:
