@@ -332,3 +332,51 @@ def unmatched_by_reason(subscription: DataFrame, link: DataFrame, register: Data
         .otherwise("matchable")
     )
     return cands.select(F.col("id").alias("subscription_id"), reason.alias("reason"), "candidates")
+
+
+def street_key_collisions(register: DataFrame) -> DataFrame:
+    """Postal codes where one street key belongs to two or more streets.
+
+    Such a key cannot tell the streets apart, so every typed address on it can meet
+    entrances of several streets. ``register`` must carry the street id
+    (``register_keys(..., carry=("esid",))``). Output: ``postal_code, street_key, streets,
+    entrances, min_esid, max_esid``. Counting per street first keeps both steps partial
+    aggregations.
+    """
+    per_street = (
+        register_address_keys(register)
+        .groupBy("postal_code", "street_key", F.col("raw_esid").alias("esid"))
+        .agg(F.count("*").alias("_entrances"))
+    )
+    return (
+        per_street.groupBy("postal_code", "street_key")
+        .agg(
+            F.count("*").alias("streets"),
+            F.sum("_entrances").alias("entrances"),
+            F.min("esid").alias("min_esid"),
+            F.max("esid").alias("max_esid"),
+        )
+        .where(F.col("streets") >= 2)
+    )
+
+
+def locality_pattern_hazards(register: DataFrame) -> DataFrame:
+    """Register entrances whose locality key makes the strict town test lenient.
+
+    An empty key matches any typed town, ``_`` and ``%`` act as wildcards and a backslash
+    escapes the next character. ``register`` must carry the raw locality
+    (``register_keys(..., carry=("locality",))``). Output: ``egaid, locality, location,
+    matches_any_town, has_wildcard, has_backslash``.
+    """
+    loc = F.col("location")
+    any_town = loc == ""
+    wildcard = F.instr(loc, "_") + F.instr(loc, "%") > 0
+    backslash = F.instr(loc, "\\") > 0
+    return register.where(any_town | wildcard | backslash).select(
+        "egaid",
+        F.col("raw_locality").alias("locality"),
+        "location",
+        any_town.alias("matches_any_town"),
+        wildcard.alias("has_wildcard"),
+        backslash.alias("has_backslash"),
+    )

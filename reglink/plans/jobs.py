@@ -113,6 +113,18 @@ def unmatched_by_reason(spark: SparkSession, root: str) -> DataFrame:
     return matching.unmatched_by_reason(t.subscription, t.link, _register(t))
 
 
+def street_key_collisions(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    register = matching.register_keys(t.entrance, t.building, t.street, carry=("esid",))
+    return matching.street_key_collisions(register)
+
+
+def locality_pattern_hazards(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    register = matching.register_keys(t.entrance, t.building, t.street, carry=("locality",))
+    return matching.locality_pattern_hazards(register)
+
+
 # Link table maintenance
 
 

@@ -220,3 +220,27 @@ def test_subscription_keys_of_odd_contacts(spark):
     assert got[1] == ("römerweg", "tal", "12", "8400")
     assert got[2] == ("am\u00a0see", "tal", "1", "8400")
     assert got[3] == got[4] == got[5] == (None, None, None, None)
+
+
+def test_street_key_collisions_and_locality_hazards(spark):
+    # Made-up register: two streets share the key "seeweg" at postal code 1000.
+    street = spark.createDataFrame(
+        [(1, "See-Weg", None), (2, "Seeweg", "S.weg"), (3, "Bergstrasse", "Seeweg")], SCHEMAS["street"]
+    )
+    building = spark.createDataFrame([(1, "existing")], SCHEMAS["building"])
+    entrance = spark.createDataFrame(
+        [
+            (10, 1, 1, "1", 1000, "Ort", True),
+            (11, 1, 2, "2", 1000, "O_t", True),
+            (12, 1, 3, "3", 2000, "", True),
+            (13, 1, 2, "4", 1000, "a\\b", True),
+            (14, 1, 3, None, 1000, "Ort", True),
+        ],
+        SCHEMAS["entrance"],
+    )
+    reg = matching.register_keys(entrance, building, street, carry=("esid", "locality"))
+    got = sorted(tuple(r) for r in matching.street_key_collisions(reg).collect())
+    assert got == [("1000", "seeweg", 2, 3, 1, 2)]
+    hazards = {r.egaid: (r.matches_any_town, r.has_wildcard, r.has_backslash)
+               for r in matching.locality_pattern_hazards(reg).collect()}
+    assert hazards == {11: (False, True, False), 12: (True, False, False), 13: (False, False, True)}
