@@ -4,7 +4,7 @@ Each job takes a ``SparkSession`` and the folder holding the tables
 (``<root>/<table>.parquet``) and returns a DataFrame. Jobs that maintain a table write its
 next state as a new snapshot under the session's shared checkpoint folder and return that
 snapshot read back, so the result is what was stored. The default parameters are those of
-the reports as run in production: contracts are judged as of 2025-03-22, maintenance runs
+the reports as run in production: contracts are evaluated as of 2025-03-22, maintenance runs
 are stamped 2026-01-01 00:00 UTC.
 """
 
