@@ -12,8 +12,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reglink.operators.numbering import dense_number
+from reglink.sources.workdir import checkpoint_root
 
 
 class AmbiguousMatchError(ValueError):
@@ -52,6 +54,10 @@ def append_matches(
         F.count("*").alias("_n"), F.min("egaid").alias("egaid")
     )
     if on_ambiguous == "error":
+        # Materialise the candidates once in the shared checkpoint folder, so that the check
+        # and the later write do not both recompute the candidate join.
+        checkpoint_root(per_sub.sparkSession)
+        per_sub = per_sub.checkpoint(eager=True)
         clash = per_sub.where(F.col("_n") > 1).select("subscription_id").limit(1).collect()
         if clash:
             raise AmbiguousMatchError(
@@ -162,6 +168,20 @@ def append_with_ids(
     return table.unionByName(added.select(*table.columns))
 
 
+def insert_values(table: DataFrame, rows: Sequence[tuple], id_col: str = "id", id_type: str = "int") -> DataFrame:
+    """Insert literal rows, giving each the next serial id, as ``INSERT ... VALUES`` would.
+
+    ``rows`` hold the values of the table's other columns in table order; they are bound
+    as data, never spliced into SQL text. Ids follow the order of ``rows``.
+    """
+    spark = table.sparkSession
+    others = [f for f in table.schema.fields if f.name != id_col]
+    schema = T.StructType([T.StructField("_order", T.LongType(), False), *others])
+    values = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], schema)
+    added = append_with_ids(table, values.select(*[f.name for f in others], "_order"), id_col, ["_order"], id_type)
+    return added
+
+
 def latest_changes(changes: DataFrame, key: str = "id") -> DataFrame:
     """The latest change per key: greatest ``changed_at``, then greatest ``received_at``.
 

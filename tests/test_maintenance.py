@@ -119,3 +119,19 @@ def test_apply_changes_latest_wins_and_is_idempotent(spark):
     }
     again = maintenance.apply_subscription_changes(once, changes)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_create_insert_and_fetch_users(spark, scratch_dir):
+    from reglink.operators.lookups import lookup_by_key
+    from reglink.sources.schemas import USERS_SCHEMA
+
+    store = SnapshotTable(spark, f"{scratch_dir}/users")
+    store.create_empty(USERS_SCHEMA)
+    # Made-up user names.
+    store.write(maintenance.insert_values(store.read(USERS_SCHEMA), [("Ann Example",), ("Ben Example",)]))
+    users = store.read(USERS_SCHEMA)
+    assert sorted(map(tuple, users.collect())) == [(1, "Ann Example"), (2, "Ben Example")]
+    assert [tuple(r) for r in lookup_by_key(users, "id", 1).collect()] == [(1, "Ann Example")]
+    store.write(maintenance.insert_values(store.read(USERS_SCHEMA), [("Cleo Example",)]))
+    assert lookup_by_key(store.read(USERS_SCHEMA), "id", 3).first().name == "Cleo Example"
+    assert store.read(USERS_SCHEMA).schema["id"].dataType.simpleString() == "int"
