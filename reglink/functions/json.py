@@ -47,25 +47,47 @@ def _count_char(c: Column, ch: str) -> Column:
     return F.length(c) - F.length(F.replace(c, F.lit(ch), F.lit("")))
 
 
+# Nesting levels the structure test reduces exactly; deeper text uses a bracket count.
+_EXACT_DEPTH = 4
+
+
+def _reduce_level(shape: Column) -> Column:
+    inner_objects = F.regexp_replace(shape, r"\{[^{}\[\]]*\}", "o")
+    return F.regexp_replace(inner_objects, r"\[[^{}\[\]]*\]", "a")
+
+
+def _structure(shape: Column, levels: int) -> Column:
+    reduced = _reduce_level(shape)
+    if levels == 1:
+        deep = (
+            (_count_char(reduced, "{") == _count_char(reduced, "}"))
+            & (_count_char(reduced, "[") == _count_char(reduced, "]"))
+            & reduced.rlike(r"^\{.*\}$")
+        )
+        return F.when(reduced == "o", True).when(reduced.rlike(r"^[oax]*$"), False).otherwise(deep)
+    return (
+        F.when(reduced == "o", True)
+        .when(reduced.rlike(r"^[oax]*$"), False)
+        .otherwise(_structure(reduced, levels - 1))
+    )
+
+
 def is_json_object(c: Column | str) -> Column:
-    """True when the text is one well-formed JSON object; False otherwise, NULL included.
-
-    ``json_object_keys`` rejects invalid JSON and any value that is not an object, but like
-    every Jackson-based reader it stops after the first value. The second test rejects text
-    that continues after the object, such as ``{"a":1}}`` or ``{"a":1} x``: outside string
-    literals the brackets must balance and the text must end with the closing brace.
-    The tests are combined arithmetically rather than with AND, so that Spark computes the
-    stripped text once per row instead of once per use.
+    """True when the text is exactly one well-formed JSON object; False otherwise, NULL included.
+
+    ``json_object_keys`` checks the JSON syntax and that the first value is an object, but
+    like every Jackson-based reader it stops after that value, so ``{"a":1}}`` or
+    ``{"a":1}{"b":2}`` would pass. The structure test closes that gap: string literals are
+    removed, every other run of non-bracket text becomes ``x`` and whitespace is dropped,
+    then innermost ``{...}`` pairs become ``o`` and ``[...]`` pairs ``a``, one level at a
+    time and only while undecided. One object and nothing else reduces to exactly ``o``;
+    a flat object takes one level. Text nested deeper than the levels reduced falls back to
+    requiring balanced brackets and a final ``}``.
     """
     text = _col(c)
-    bare = F.regexp_replace(text, _JSON_STRING, "")
-    unbalanced = (
-        F.abs(_count_char(bare, "{") - _count_char(bare, "}"))
-        + F.abs(_count_char(bare, "[") - _count_char(bare, "]"))
-        + F.when(bare.rlike(r"\}\s*$"), 0).otherwise(1)
-        + F.when(F.json_object_keys(text).isNull(), 1).otherwise(0)
-    )
-    return F.coalesce(unbalanced == 0, F.lit(False))
+    shape = F.regexp_replace(F.regexp_replace(text, _JSON_STRING, ""), r"[^{}\[\]\s]+", "x")
+    shape = F.regexp_replace(shape, r"\s+", "")
+    return F.coalesce(F.json_object_keys(text).isNotNull() & _structure(shape, _EXACT_DEPTH), F.lit(False))
 
 
 def _struct_of(fields: Mapping[str, T.DataType]) -> T.StructType:

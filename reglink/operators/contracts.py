@@ -3,8 +3,9 @@
 Expiry and charges live in the circuit's custom-field JSON. The expiry is read as strict
 ``yyyy-MM-dd`` text naming a real day. By default an expiry text that is present but not
 such a date fails the job, as a database cast would; ``on_invalid="null"`` reads it as NULL
-instead. Provider and circuit-type tables are small fixed dimensions and are broadcast;
-terminations grow with the data and are joined by the planner's choice.
+instead. Provider and circuit-type tables are small dimensions; the planner broadcasts them
+after checking their size against the broadcast threshold, as it does for terminations,
+which grow with the data and are shuffled once they pass it.
 """
 
 from __future__ import annotations
@@ -92,8 +93,8 @@ def expiry_report(
     exp = expiring_contracts(circuit, as_of, months, on_invalid).select(
         "cid", EXPIRY_KEY, "status", "provider_id", "type_id", "termination_a_id"
     )
-    prov = F.broadcast(provider.select(F.col("id").alias("provider_id"), F.col("name").alias("provider")))
-    ctype = F.broadcast(circuit_type.select(F.col("id").alias("type_id"), F.col("name").alias("type")))
+    prov = provider.select(F.col("id").alias("provider_id"), F.col("name").alias("provider"))
+    ctype = circuit_type.select(F.col("id").alias("type_id"), F.col("name").alias("type"))
     j = exp.join(prov, "provider_id").join(ctype, "type_id")
     j = j.join(termination, j.termination_a_id == termination.id, "left")
     return j.select("cid", EXPIRY_KEY, "provider", "type", "status", *[termination[c] for c in termination.columns])
@@ -116,7 +117,7 @@ def monthly_charge(numbers_only: bool = True) -> Column:
 
 
 def _with_provider_name(df: DataFrame, provider: DataFrame, name_col: str) -> DataFrame:
-    prov = F.broadcast(provider.select(F.col("id").alias("provider_id"), F.col("name").alias(name_col)))
+    prov = provider.select(F.col("id").alias("provider_id"), F.col("name").alias(name_col))
     return df.join(prov, "provider_id", "left")
 
 

@@ -35,3 +35,19 @@ def test_contact_fields_keep_text_and_case_sensitive_keys(spark):
     assert got.street == " Grünweg "
     assert got.streetNumber == "12"
     assert got.zip is None and got.city is None
+
+
+@pytest.mark.parametrize(
+    "text,ok",
+    [
+        ('{"a":1}{"b":2}', False),
+        ('{"a":{"b":[1,{"c":2}]}}', True),
+        ('{"a":[[[[[[1]]]]]]}', True),
+        ('{"a":{"b":{"c":{"d":{"e":{"f":1}}}}}}', True),
+        ('{"a":1} {}', False),
+        ('{"a":"{}{}"}', True),
+    ],
+)
+def test_is_json_object_structure(spark, text, ok):
+    got = spark.createDataFrame([(text,)], "c string").select(is_json_object("c").alias("ok")).first().ok
+    assert got is ok
