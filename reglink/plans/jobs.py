@@ -55,71 +55,85 @@ def _stored_register(spark: SparkSession, t: Tables, folder: str) -> DataFrame:
 
 
 def subscription_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Match keys of every subscription, from its contact JSON."""
     return matching.subscription_keys(Tables(spark, root).subscription)
 
 
 def usable_buildings(spark: SparkSession, root: str) -> DataFrame:
+    """Building ids with at least one usable status row."""
     return matching.usable_buildings(Tables(spark, root).building)
 
 
 def register_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Match keys of every entrance of a usable building, stored as a table for the matchers."""
     t = Tables(spark, root)
     return _stored_register(spark, t, work_dir(spark, "register_keys"))
 
 
 def pending_subscriptions(spark: SparkSession, root: str) -> DataFrame:
+    """Match keys of subscriptions that have no link row yet."""
     t = Tables(spark, root)
     return matching.pending_subscriptions(t.subscription, t.link)
 
 
 def match_relaxed(spark: SparkSession, root: str) -> DataFrame:
+    """Every candidate entrance of each pending subscription, town ignored."""
     t = Tables(spark, root)
     return matching.match_relaxed(t.subscription, t.link, _register(t))
 
 
 def match_strict(spark: SparkSession, root: str) -> DataFrame:
+    """For every subscription, the lowest entrance meeting address and town, or NULL."""
     t = Tables(spark, root)
     return matching.match_strict(t.subscription, _register(t))
 
 
 def single_claim_entrances(spark: SparkSession, root: str) -> DataFrame:
+    """Entrances claimed by exactly one relaxed candidate pair."""
     t = Tables(spark, root)
     return matching.single_claim_entrances(t.subscription, t.link, _register(t))
 
 
 def pending_without_official(spark: SparkSession, root: str) -> DataFrame:
+    """Pending subscriptions that no official entrance meets on the address."""
     t = Tables(spark, root)
     return matching.pending_without_official(t.subscription, t.link, _register(t))
 
 
 def ambiguous_subscriptions(spark: SparkSession, root: str) -> DataFrame:
+    """Pending subscriptions with two or more relaxed candidates."""
     t = Tables(spark, root)
     return matching.ambiguous_subscriptions(t.subscription, t.link, _register(t))
 
 
 def strict_relaxed_disagreements(spark: SparkSession, root: str) -> DataFrame:
+    """Subscriptions meeting the register on the address but not on the town."""
     t = Tables(spark, root)
     return matching.strict_relaxed_disagreements(t.subscription, _register(t))
 
 
 def candidate_review(spark: SparkSession, root: str) -> DataFrame:
+    """Relaxed candidate pairs with typed town and register locality, for manual review."""
     t = Tables(spark, root)
     register = matching.register_keys(t.entrance, t.building, t.street, carry=("locality",))
     return matching.candidate_review(t.subscription, t.link, register)
 
 
 def unmatched_by_reason(spark: SparkSession, root: str) -> DataFrame:
+    """Why each running subscription without a usable link has none."""
     t = Tables(spark, root)
     return matching.unmatched_by_reason(t.subscription, t.link, _register(t))
 
 
 def street_key_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Postal codes where one street key belongs to several streets."""
     t = Tables(spark, root)
     register = matching.register_keys(t.entrance, t.building, t.street, carry=("esid",))
     return matching.street_key_collisions(register)
 
 
 def locality_pattern_hazards(spark: SparkSession, root: str) -> DataFrame:
+    """Register entrances whose locality makes the strict town test lenient."""
     t = Tables(spark, root)
     register = matching.register_keys(t.entrance, t.building, t.street, carry=("locality",))
     return matching.locality_pattern_hazards(register)
@@ -148,6 +162,7 @@ def relaxed_match_append(spark: SparkSession, root: str, on_ambiguous: str = "mi
 
 
 def link_change_preview(spark: SparkSession, root: str) -> DataFrame:
+    """What a strict match refresh would change in the link table, per subscription."""
     t = Tables(spark, root)
     return maintenance.link_change_preview(t.link, matching.match_strict(t.subscription, _register(t)))
 
@@ -186,61 +201,73 @@ def subscription_stream_merge(spark: SparkSession, root: str) -> DataFrame:
 
 
 def failed_running(spark: SparkSession, root: str) -> DataFrame:
+    """Running subscriptions whose match failed, with their raw contact fields."""
     t = Tables(spark, root)
     return coverage.failed_running(t.subscription, t.link)
 
 
 def attempted_running(spark: SparkSession, root: str) -> DataFrame:
+    """Running subscriptions with any link row, failed ones included."""
     t = Tables(spark, root)
     return coverage.attempted_running(t.subscription, t.link)
 
 
 def pending_with_contact(spark: SparkSession, root: str) -> DataFrame:
+    """Subscriptions with a contact but no link row yet."""
     t = Tables(spark, root)
     return coverage.pending_with_contact(t.subscription, t.link)
 
 
 def unresolved_running(spark: SparkSession, root: str) -> DataFrame:
+    """Running subscriptions that are pending or failed: the manual linking work list."""
     t = Tables(spark, root)
     return coverage.unresolved_running(t.subscription, t.link)
 
 
 def matches_with_entrance(spark: SparkSession, root: str) -> DataFrame:
+    """Every link row with the columns of the entrance it points at."""
     t = Tables(spark, root)
     return coverage.matches_with_entrance(t.link, t.entrance)
 
 
 def match_state_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Subscriptions counted per state and match state."""
     t = Tables(spark, root)
     return coverage.match_state_summary(t.subscription, t.link)
 
 
 def postal_code_match_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Share of subscriptions linked to an entrance, per typed postal code."""
     t = Tables(spark, root)
     return coverage.postal_code_match_rates(t.subscription, t.link)
 
 
 def building_subscription_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Linked entrances, links and running subscriptions per building."""
     t = Tables(spark, root)
     return coverage.building_subscription_counts(t.link, t.entrance, t.subscription)
 
 
 def standardised_addresses(spark: SparkSession, root: str) -> DataFrame:
+    """Each linked subscription's typed address beside its register address."""
     t = Tables(spark, root)
     return coverage.standardised_addresses(t.subscription, t.link, t.entrance, t.street)
 
 
 def entrances_with_many_links(spark: SparkSession, root: str) -> DataFrame:
+    """Entrances linked to two or more subscriptions."""
     t = Tables(spark, root)
     return coverage.entrances_with_many_links(t.link, t.entrance)
 
 
 def stale_links(spark: SparkSession, root: str) -> DataFrame:
+    """Links to entrances whose building is missing or no longer usable."""
     t = Tables(spark, root)
     return coverage.stale_links(t.link, t.entrance, t.building)
 
 
 def matches_to_unofficial(spark: SparkSession, root: str) -> DataFrame:
+    """Links to non-official entrances, with the official ones at the same address."""
     t = Tables(spark, root)
     return coverage.matches_to_unofficial(t.link, t.entrance)
 
@@ -249,54 +276,66 @@ def matches_to_unofficial(spark: SparkSession, root: str) -> DataFrame:
 
 
 def official_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Official addresses repeated by house number, street name and postal code."""
     t = Tables(spark, root)
     return duplicates.official_duplicates(t.entrance, t.street)
 
 
 def official_duplicates_by_locality(spark: SparkSession, root: str) -> DataFrame:
+    """Official addresses repeated within one locality."""
     t = Tables(spark, root)
     return duplicates.official_duplicates_by_locality(t.entrance, t.street)
 
 
 def duplicate_records(spark: SparkSession, root: str) -> DataFrame:
+    """Entrance and street records sharing an address with another entrance."""
     t = Tables(spark, root)
     return duplicates.duplicate_records(t.entrance, t.street)
 
 
 def duplicate_listing(spark: SparkSession, root: str) -> DataFrame:
+    """Entrances with a shared address, by place, street and official flag, sorted by postal code."""
     t = Tables(spark, root)
     return duplicates.duplicate_listing(t.entrance, t.street)
 
 
 def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated combinations of street id and place."""
     return duplicates.duplicate_keys(Tables(spark, root).entrance)
 
 
 def duplicate_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """Entrances on any street at the place of a repeated street-and-place combination."""
     return duplicates.duplicate_neighbours(Tables(spark, root).entrance)
 
 
 def duplicate_entrances(spark: SparkSession, root: str) -> DataFrame:
+    """Entrances repeating another entrance's street id and place, sorted by postal code."""
     return duplicates.duplicate_entrances(Tables(spark, root).entrance)
 
 
 def duplicate_entrance_listing(spark: SparkSession, root: str) -> DataFrame:
+    """Street id, place and official flag of each repeated entrance, repeats kept."""
     return duplicates.duplicate_entrance_listing(Tables(spark, root).entrance)
 
 
 def building_status_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Building ids listed more than once, with their distinct statuses."""
     return duplicates.building_status_conflicts(Tables(spark, root).building)
 
 
 def duplicate_circuit_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Provider circuit numbers used by more than one circuit record."""
     return duplicates.duplicate_circuit_ids(Tables(spark, root).circuit)
 
 
 def change_feed_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Change-feed rows delivered more than once."""
     return duplicates.change_feed_duplicates(Tables(spark, root).subscription_change)
 
 
 def attachment_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Attachment keys received more than once, and whether the copies differ."""
     return duplicates.attachment_conflicts(Tables(spark, root).attachment)
 
 
@@ -304,6 +343,7 @@ def attachment_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lookup_exact(spark: SparkSession, root: str) -> DataFrame:
+    """Entrances equal on raw street name, house number and postal code to a probe address."""
     t = Tables(spark, root)
     probe = (
         t.entrance.where(F.col("house_number").isNotNull() & F.col("postal_code").isNotNull())
@@ -318,6 +358,7 @@ def lookup_exact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lookup_normalised(spark: SparkSession, root: str) -> DataFrame:
+    """Official entrances meeting a typed probe address on normalised keys."""
     t = Tables(spark, root)
     probe = (
         t.entrance.where(F.col("is_official") & F.col("house_number").isNotNull() & F.col("postal_code").isNotNull())
@@ -336,6 +377,7 @@ def lookup_normalised(spark: SparkSession, root: str) -> DataFrame:
 
 
 def matches_for_entrance(spark: SparkSession, root: str) -> DataFrame:
+    """Link rows of the entrance with the most links."""
     t = Tables(spark, root)
     probe = (
         t.link.where(F.col("egaid").isNotNull())
@@ -350,12 +392,14 @@ def matches_for_entrance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lookup_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """The link row of one subscription id."""
     t = Tables(spark, root)
     smallest = t.link.agg(F.min("subscription_id")).first()[0]
     return lookups.lookup_by_key(t.link, "subscription_id", smallest)
 
 
 def lookup_user(spark: SparkSession, root: str) -> DataFrame:
+    """One application user by id."""
     return lookups.lookup_by_key(Tables(spark, root).app_user, "id", LOOKUP_USER_ID)
 
 
@@ -371,24 +415,29 @@ def with_contract_expiry(spark: SparkSession, root: str) -> DataFrame:
 
 
 def expiring_contracts(spark: SparkSession, root: str) -> DataFrame:
+    """Circuits whose contract ended or ends within three and a half months."""
     return contracts.expiring_contracts(Tables(spark, root).circuit, AS_OF, on_invalid="null")
 
 
 def expiry_report(spark: SparkSession, root: str) -> DataFrame:
+    """Expiring contracts with provider, type and A-side termination."""
     t = Tables(spark, root)
     return contracts.expiry_report(t.circuit, t.provider, t.circuit_type, t.termination, AS_OF, on_invalid="null")
 
 
 def expand_custom_fields(spark: SparkSession, root: str) -> DataFrame:
+    """The six circuit custom fields as typed columns."""
     return contracts.expand_custom_fields(Tables(spark, root).circuit)
 
 
 def expand_contact_fields(spark: SparkSession, root: str) -> DataFrame:
+    """The six subscription contact fields as text columns."""
     sub = with_contact(Tables(spark, root).subscription.select("id", "contact"))
     return sub.select("id", *contact_columns(F.col("_contact")))
 
 
 def customer_total_spent(spark: SparkSession, root: str) -> DataFrame:
+    """Total order value per customer, NULL without orders."""
     t = Tables(spark, root)
     return contracts.customer_total_spent(t.customer, t.orders)
 
@@ -405,16 +454,19 @@ def invalid_contract_dates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def provider_recurring_charges(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly recurring charges of active circuits per provider."""
     t = Tables(spark, root)
     return contracts.provider_recurring_charges(t.circuit, t.provider)
 
 
 def expiring_by_provider_month(spark: SparkSession, root: str) -> DataFrame:
+    """Expiring contracts per provider and expiry month."""
     t = Tables(spark, root)
     return contracts.expiring_by_provider_month(t.circuit, t.provider, AS_OF, on_invalid="null")
 
 
 def expiring_contract_charges(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly charges at stake in expiring contracts, per provider."""
     t = Tables(spark, root)
     return contracts.expiring_contract_charges(t.circuit, t.provider, AS_OF, on_invalid="null")
 
@@ -429,18 +481,22 @@ def _all_tables(t: Tables) -> dict[str, DataFrame]:
 
 
 def foreign_key_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Orphan rows per declared reference between the tables."""
     return integrity.foreign_key_audit(_all_tables(Tables(spark, root)))
 
 
 def orphan_listing(spark: SparkSession, root: str) -> DataFrame:
+    """Each row that breaks a declared reference, for repair."""
     return integrity.orphan_listing(_all_tables(Tables(spark, root)))
 
 
 def id_high_water_marks(spark: SparkSession, root: str) -> DataFrame:
+    """Largest id in use per table."""
     return integrity.id_high_water_marks(_all_tables(Tables(spark, root)))
 
 
 def renumber_user_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Users numbered densely from 1, keeping the old id."""
     return integrity.renumber_ids(Tables(spark, root).app_user, "id", ["created_at", "id"])
 
 
@@ -467,6 +523,7 @@ def append_user_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def superuser_grant(spark: SparkSession, root: str) -> DataFrame:
+    """Make one user a superuser and store the user table."""
     t = Tables(spark, root)
     updated = maintenance.update_where(t.app_user, F.col("id") == SUPERUSER_ID, {"is_superuser": True})
     store = SnapshotTable(spark, f"{work_dir(spark, 'superuser_grant')}/app_user")
@@ -499,6 +556,7 @@ def contact_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Data-quality counts across the address and circuit tables."""
     t = Tables(spark, root)
     return quality.quality_summary(t.subscription, t.link, t.entrance, t.street, t.circuit)
 
