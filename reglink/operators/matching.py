@@ -43,14 +43,24 @@ def subscription_keys(subscription: DataFrame, keep: tuple[str, ...] = ()) -> Da
     """
     c = F.col("_contact")
     cols = [
-        F.col("id"),
         text_key(c.street).alias("street_name"),
         text_key(c.city).alias("locality"),
         house_key(c.streetNumber).alias("house_number"),
         zip_key(c.zip).alias("postal_code"),
     ]
     cols += [c.getField(k).alias(f"raw_{k}") for k in keep]
-    return with_contact(subscription.select("id", "contact")).select(*cols)
+    return _emit_once(with_contact(subscription.select("id", "contact")), "id", cols)
+
+
+def _emit_once(df: DataFrame, key: str, cols: list) -> DataFrame:
+    """Select ``key`` and ``cols``, computed once per row and never copied into filters.
+
+    Later filters and joins on the keys would otherwise be pushed below this projection
+    with the key expressions (and the JSON parse beneath them) copied into each filter.
+    Emitting the keys through a one-element ``inline`` keeps them computed once: filters
+    on a generator's output stay above it.
+    """
+    return df.select(key, F.inline(F.array(F.struct(*cols))))
 
 
 def usable_buildings(building: DataFrame, excluded: tuple[str, ...] = EXCLUDED_STATUSES) -> DataFrame:
