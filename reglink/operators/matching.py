@@ -16,14 +16,14 @@ Plan shape, chosen for skewed data at scale:
   pre-aggregated per address key (and locality), so no subscription-entrance pair is ever
   materialised for them. Only ``match_relaxed`` and ``candidate_review``, whose output is
   the pairs, emit pairs.
-* Aggregations after a join group by the join keys as well as the subscription id. The id
-  determines the keys, so the groups are the same, but Spark can reuse the join's hash
-  partitioning and skip a second shuffle.
+* Per-subscription results come from a register folded to one row per address key, so the
+  join itself yields one row per subscription. No aggregation sits above it, which leaves
+  adaptive execution free to split a hot address across tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reglink.functions.json import with_contact
@@ -171,46 +171,68 @@ def match_relaxed(subscription: DataFrame, link: DataFrame, register: DataFrame)
     return _address_join(keys, reg).select(F.col("k.id").alias("subscription_id"), F.col("r.egaid"))
 
 
-def _register_summary(register: DataFrame) -> DataFrame:
-    """Per address key and locality: number of entrances and their smallest and largest id.
+def register_by_address(register: DataFrame) -> DataFrame:
+    """One row per address key: entrance count, smallest and largest id, and its towns.
 
-    The rows are hash-partitioned on the address key alone. That satisfies both this
-    grouping (a finer key) and the join that follows, so the register is shuffled once.
+    ``towns`` holds one ``(lo, location)`` pair per distinct locality key at the address,
+    ``lo`` being the smallest entrance id with that locality. Its length is bounded by the
+    number of distinct localities at one address, not by the number of entrances there.
+    Both aggregations are partial, so a hot address shrinks map-side before any shuffle.
+
+    The last grouping is by the address as one struct. Its output is therefore not already
+    partitioned by the three key columns, and a join on them shuffles this small table once
+    more. The join then reads both sides straight from a shuffle, the shape in which
+    adaptive execution splits the partition of a hot address across tasks. A stream should
+    store this table once and reuse it in every batch.
     """
-    return (
+    per_town = (
         register_address_keys(register)
-        .repartition(*ADDRESS_KEYS)
         .groupBy(*ADDRESS_KEYS, "location")
-        .agg(
-            F.count("egaid").alias("n"),
-            F.min("egaid").alias("lo"),
-            F.max("egaid").alias("hi"),
-        )
+        .agg(F.count("egaid").alias("n"), F.min("egaid").alias("lo"), F.max("egaid").alias("hi"))
     )
+    return per_town.groupBy(F.struct(*ADDRESS_KEYS).alias("_address")).agg(
+        F.sum("n").alias("n"),
+        F.min("lo").alias("lo"),
+        F.max("hi").alias("hi"),
+        F.collect_list(F.struct("lo", "location")).alias("towns"),
+    ).select("_address.*", "n", "lo", "hi", "towns")
+
+
+def _by_address(register: DataFrame) -> DataFrame:
+    """``register`` if it already is a ``register_by_address`` table, else that table of it."""
+    return register if "towns" in register.columns else register_by_address(register)
 
 
 def address_candidates(keys: DataFrame, register: DataFrame) -> DataFrame:
     """Per subscription: relaxed candidate count, smallest and largest, and the strict match.
 
-    Input is ``subscription_keys`` output (extra columns are carried). Output adds
+    Input is ``subscription_keys`` output (extra columns are carried) and either the register
+    keys or their stored ``register_by_address`` table. Output adds
     ``candidates`` (distinct entrances meeting the address, 0 when none or not computable),
     ``min_egaid``, ``max_egaid`` and ``strict_egaid`` (smallest entrance whose locality key
-    the typed town contains, or NULL). Each subscription's keys are computed once and its
-    rows stay in one left join; the aggregation reuses the join's partitioning.
+    the typed town contains, or NULL).
+
+    The register side has one row per address key, so the left join yields exactly one row
+    per subscription and nothing is grouped after it. With no operator above the join that
+    needs its partitioning, adaptive execution may split the partition of a hot address
+    across tasks; the town test runs on the joined row's ``towns`` array.
     """
-    summary = _register_summary(register)
+    summary = _by_address(register)
     carried = list(keys.columns)
     joined = _address_join(_salted(keys), summary, "left", salted=True)
-    city_ok = F.coalesce(F.like(F.col("k.locality"), like_contains_pattern(F.col("r.location"))), F.lit(False))
-    grouped = joined.groupBy(
-        F.col("k._jp"), F.col("k._jh"), F.col("k._js"), *[F.col(f"k.{c}").alias(c) for c in carried]
-    ).agg(
-        F.coalesce(F.sum("r.n"), F.lit(0)).cast("bigint").alias("candidates"),
-        F.min("r.lo").alias("min_egaid"),
-        F.max("r.hi").alias("max_egaid"),
-        F.min(F.when(city_ok, F.col("r.lo"))).alias("strict_egaid"),
+    locality = F.col("k.locality")
+
+    def town_ok(t: Column) -> Column:
+        return F.coalesce(F.like(locality, like_contains_pattern(t["location"])), F.lit(False))
+
+    strict = F.array_min(F.transform(F.filter(F.col("r.towns"), town_ok), lambda t: t["lo"]))
+    return joined.select(
+        *[F.col(f"k.{c}").alias(c) for c in carried],
+        F.coalesce(F.col("r.n"), F.lit(0)).cast("bigint").alias("candidates"),
+        F.col("r.lo").alias("min_egaid"),
+        F.col("r.hi").alias("max_egaid"),
+        strict.alias("strict_egaid"),
     )
-    return grouped.drop("_jp", "_jh", "_js")
 
 
 def match_strict(subscription: DataFrame, register: DataFrame) -> DataFrame:

@@ -44,6 +44,13 @@ def _register(t: Tables) -> DataFrame:
     return matching.register_keys(t.entrance, t.building, t.street)
 
 
+def _stored_addresses(spark: SparkSession, t: Tables, job: str) -> DataFrame:
+    """Fold the register to one row per address key and store it, for a stream to reuse."""
+    store = SnapshotTable(spark, f"{work_dir(spark, job)}/register_by_address")
+    store.write(matching.register_by_address(_register(t)))
+    return store.read()
+
+
 def _stored_register(spark: SparkSession, t: Tables, folder: str) -> DataFrame:
     """Build the register keys once and store them for the matchers that reuse them."""
     store = SnapshotTable(spark, f"{folder}/register_keys")
@@ -180,7 +187,7 @@ def match_stream(spark: SparkSession, root: str) -> DataFrame:
     """Run the change-feed match stream to the end of the feed and return the link table."""
     t = Tables(spark, root)
     folder = work_dir(spark, "match_stream")
-    register = _stored_register(spark, t, folder)
+    register = _stored_addresses(spark, t, "match_stream")
     changes = read_change_stream(spark, root, file_glob="subscription_change.parquet")
     q = start_match_stream(changes, t.link, register, f"{folder}/link", f"{folder}/checkpoint")
     q.awaitTermination()

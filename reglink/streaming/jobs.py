@@ -78,7 +78,7 @@ def start_match_stream(
 ) -> StreamingQuery:
     """Keep the link table current by strictly matching each changed contact.
 
-    ``register`` should be a stored table (see ``register_keys``), read once per batch.
+    ``register`` should be a stored ``register_by_address`` table, so that no batch rebuilds it.
     For each id, the latest change by ``changed_at`` then ``received_at`` decides; a change
     not newer than the one already applied is ignored. A changed ``egaid`` is written with
     the time the batch was applied; an equal one keeps the stored row.
