@@ -298,18 +298,19 @@ def candidate_review(
     """Relaxed candidate pairs with the typed town and the register locality side by side.
 
     The register locality comes from ``register.raw_locality`` when the register carries it
-    (``register_keys(..., carry=("locality",))``), otherwise from ``entrance``. The
-    per-subscription candidate count is a window over the subscription and its address
-    key; the join already partitions by that key, so the window adds no shuffle.
+    (``register_keys(..., carry=("locality",))``), otherwise from ``entrance``. A
+    subscription's candidate count is the number of register rows at its address key, so it
+    is counted on the register side, partitioned by the address as one struct. The pair
+    join then sits directly on two shuffles and adaptive execution can split a hot address.
     """
     keys = _complete(
         subscription_keys(subscription.join(
             link.select(F.col("subscription_id").alias("id")), "id", "left_anti"
         ), keep=("city",))
     )
-    reg = register_address_keys(register)
+    per_address = Window.partitionBy(F.struct(*ADDRESS_KEYS))
+    reg = register_address_keys(register).withColumn("_candidates", F.count("*").over(per_address))
     pairs = _address_join(keys, reg)
-    per_sub = Window.partitionBy("k.id", "k.postal_code", "k.house_number", "k.street_name")
     carried = "raw_locality" in register.columns
     out = pairs.select(
         F.col("k.id").alias("subscription_id"),
@@ -320,7 +321,7 @@ def candidate_review(
         F.coalesce(F.like(F.col("k.locality"), like_contains_pattern(F.col("r.location"))), F.lit(False)).alias(
             "city_matches"
         ),
-        F.count("*").over(per_sub).alias("candidates"),
+        F.col("r._candidates").alias("candidates"),
     )
     if carried:
         return out

@@ -100,3 +100,19 @@ def test_candidate_counts_on_a_hot_address(spark, skew_conf):
     assert got[N_STREETS + 1] == (0, None, None)
     assert got[N_SUBS] == (0, None, None)
     assert got[N_SUBS + 3] == (0, None, None)
+
+
+def test_candidate_review_on_a_hot_address_is_exact_and_split(spark, skew_conf):
+    subs, register = _inputs(spark)
+    register = register.withColumn("raw_locality", F.initcap("location"))
+    link = spark.createDataFrame([], "subscription_id bigint, egaid bigint")
+    df = matching.candidate_review(subs, link, register)
+    rows = df.collect()
+    hot = N_SUBS // 2 + 2  # even ids, plus the Bern and Basel rows; the row without a number has no key
+    spread = N_STREETS // 2
+    assert len(rows) == 2 * hot + spread
+    assert {r.candidates for r in rows if r.egaid in (0, N_STREETS)} == {2}
+    assert {r.candidates for r in rows if r.egaid not in (0, N_STREETS)} == {1}
+    assert sum(r.city_matches for r in rows if r.egaid == N_STREETS) == 1
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin(skew=true)" in plan
