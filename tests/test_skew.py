@@ -116,3 +116,23 @@ def test_candidate_review_on_a_hot_address_is_exact_and_split(spark, skew_conf):
     assert sum(r.city_matches for r in rows if r.egaid == N_STREETS) == 1
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin(skew=true)" in plan
+
+
+def test_duplicate_rows_of_a_hot_key_are_exact_and_split(spark, skew_conf):
+    from reglink.operators.duplicates import duplicate_rows
+
+    rows = spark.range(N_SUBS).select(
+        "id",
+        F.when(F.col("id") % 2 == 0, F.lit(-1)).otherwise(F.col("id") % 1000).alias("k"),
+        F.when(F.col("id") == 1, F.lit(None)).otherwise(F.lit("x")).alias("tag"),
+    )
+    df = duplicate_rows(rows, ["k", "tag"])
+    got = sorted(r.id for r in df.collect())
+    counts = {}
+    for i in range(N_SUBS):
+        key = (-1 if i % 2 == 0 else i % 1000, None if i == 1 else "x")
+        counts.setdefault(key, []).append(i)
+    want = sorted(i for key, ids in counts.items() if key[1] is not None and len(ids) >= 2 for i in ids)
+    assert got == want
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin(skew=true)" in plan
