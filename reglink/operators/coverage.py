@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reglink.functions.json import contact_columns, contact_fields, with_contact
 from reglink.functions.keys import zip_key
-from reglink.operators.matching import usable_buildings
+from reglink.operators.matching import EXCLUDED_STATUSES
 
 RUNNING = "RUNNING"
 
@@ -165,12 +165,18 @@ def entrances_with_many_links(link: DataFrame, entrance: DataFrame) -> DataFrame
 
 
 def stale_links(link: DataFrame, entrance: DataFrame, building: DataFrame) -> DataFrame:
-    """Links to entrances whose building is missing (``no_building``) or not usable."""
+    """Links to entrances whose building is missing (``no_building``) or not usable.
+
+    A building is usable when any of its rows has a set status outside the excluded ones,
+    as in ``usable_buildings``; one partial aggregation per building gives that flag. It is
+    grouped by the id as a struct, so the join on ``egid`` reads both sides straight from a
+    shuffle and adaptive execution can split a building holding many links.
+    """
+    st = F.col("status")
     status = (
-        building.select("egid")
-        .distinct()
-        .join(usable_buildings(building).withColumn("_usable", F.lit(True)), "egid", "left")
-        .select("egid", F.coalesce(F.col("_usable"), F.lit(False)).alias("_usable"), F.lit(True).alias("_known"))
+        building.groupBy(F.struct("egid").alias("_b"))
+        .agg(F.max(st.isNotNull() & ~st.isin(*EXCLUDED_STATUSES)).alias("_usable"))
+        .select("_b.egid", "_usable", F.lit(True).alias("_known"))
     )
     j = (
         link.where(F.col("egaid").isNotNull())
@@ -187,12 +193,15 @@ def matches_to_unofficial(link: DataFrame, entrance: DataFrame) -> DataFrame:
     """Links to non-official entrances, with the number of official ones at the same address.
 
     Official entrances are first counted per address, so the join emits one row per link.
+    The count is grouped by the address as a struct, so the join reads both sides straight
+    from a shuffle and adaptive execution can split an address holding many links.
     """
     keys = ["esid", "house_number", "postal_code"]
     official = (
         entrance.where(F.col("is_official"))
-        .groupBy(*keys)
+        .groupBy(F.struct(*keys).alias("_address"))
         .agg(F.count("*").alias("alternatives"))
+        .select("_address.*", "alternatives")
     )
     linked = link.select("subscription_id", "egaid").join(
         entrance.where(~F.col("is_official")).select("egaid", *keys), "egaid"

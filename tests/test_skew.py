@@ -136,3 +136,31 @@ def test_duplicate_rows_of_a_hot_key_are_exact_and_split(spark, skew_conf):
     assert got == want
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin(skew=true)" in plan
+
+
+def test_stale_links_of_a_hot_building_are_exact_and_split(spark, skew_conf):
+    from reglink.operators.coverage import stale_links
+
+    # Building 0 is demolished and holds three quarters of all links. Building 1 has a usable row next
+    # to an excluded one, building 2 only a NULL status, building 3 is missing.
+    building = spark.createDataFrame(
+        [(0, "demolished"), (1, "unusable"), (1, "existing"), (2, None)] + [(b, "existing") for b in range(4, 50)],
+        "egid bigint, status string",
+    )
+    entrance = spark.range(200).select(F.col("id").alias("egaid"), (F.col("id") % 50).alias("egid"))
+    link = spark.range(N_SUBS).select(
+        F.col("id").alias("subscription_id"),
+        F.when(F.col("id") % 4 != 0, F.lit(0)).otherwise(F.col("id") % 200).alias("egaid"),
+    )
+    df = stale_links(link, entrance, building)
+    got = sorted((r.subscription_id, r.egid, r.reason) for r in df.collect())
+    want = []
+    for i in range(N_SUBS):
+        egid = 0 if i % 4 != 0 else (i % 200) % 50
+        if egid in (0, 2):
+            want.append((i, egid, "not_usable"))
+        elif egid == 3:
+            want.append((i, egid, "no_building"))
+    assert got == sorted(want)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert any("SortMergeJoin(skew=true) [egid" in line for line in plan.splitlines())
