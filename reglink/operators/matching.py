@@ -248,12 +248,15 @@ def single_claim_entrances(subscription: DataFrame, link: DataFrame, register: D
     """Entrances that occur in exactly one relaxed candidate pair.
 
     Pending subscriptions are first counted per address key, so the join emits one row per
-    entrance and street key instead of one per pair.
+    entrance and street key instead of one per pair. The counts are grouped by the address
+    as a struct, so the join reads both sides straight from a shuffle and adaptive execution
+    can split an address holding many entrances.
     """
     per_key = (
         _complete(pending_subscriptions(subscription, link))
-        .groupBy("postal_code", "house_number", F.col("street_name").alias("street_key"))
+        .groupBy(F.struct("postal_code", "house_number", F.col("street_name").alias("street_key")).alias("_address"))
         .agg(F.count("*").alias("subs"))
+        .select("_address.*", "subs")
     )
     reg = register_address_keys(register)
     return (

@@ -164,3 +164,28 @@ def test_stale_links_of_a_hot_building_are_exact_and_split(spark, skew_conf):
     assert got == sorted(want)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert any("SortMergeJoin(skew=true) [egid" in line for line in plan.splitlines())
+
+
+def test_single_claim_entrances_at_a_hot_register_address(spark, skew_conf):
+    # Three quarters of all register entrances share one address that one subscription types.
+    register = spark.range(N_SUBS).select(
+        F.col("id").alias("egaid"),
+        F.when(F.col("id") % 4 != 0, F.lit("hotstreet"))
+        .otherwise(F.concat(F.lit("street"), F.col("id").cast("string"))).alias("street_name"),
+        F.lit(None).cast("string").alias("street_abbreviation"),
+        F.lit("zurich").alias("location"),
+        F.lit("1").alias("house_number"),
+        F.lit("8000").alias("postal_code"),
+        F.lit(True).alias("is_official"),
+    )
+    subs = spark.createDataFrame(
+        [(1, _contact("Hot Street")), (2, _contact("Street 4")), (3, _contact("Street 8")),
+         (4, _contact("Street 8")), (5, None)],
+        "id bigint, contact string",
+    )
+    link = spark.createDataFrame([], "subscription_id bigint, egaid bigint")
+    df = matching.single_claim_entrances(subs, link, register)
+    got = sorted(r.egaid for r in df.collect())
+    assert got == sorted([i for i in range(N_SUBS) if i % 4 != 0] + [4])
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin(skew=true)" in plan
