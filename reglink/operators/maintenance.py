@@ -8,9 +8,10 @@ repeatable.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -117,6 +118,62 @@ def upsert_matches(
     return j.select(*out)
 
 
+# Bytes counted per incoming id when sizing its broadcast: a bigint with row overhead.
+ID_ROW_BYTES = 32
+
+_SIZE = re.compile(r"^\s*(-?\d+)\s*([kmgt]?)i?b?\s*$", re.IGNORECASE)
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; -1 when disabled."""
+    text = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10MB")
+    m = _SIZE.match(text)
+    if not m:
+        raise ValueError(f"cannot read broadcast threshold {text!r}")
+    value = int(m.group(1))
+    return value * 1024 ** "_kmgt".index((m.group(2) or "_").lower()) if value >= 0 else -1
+
+
+def ids_fit_broadcast(spark: SparkSession, rows: int) -> bool:
+    """Whether ``rows`` ids fit under the session's broadcast threshold."""
+    limit = broadcast_limit(spark)
+    return limit >= 0 and rows * ID_ROW_BYTES <= limit
+
+
+def rows_of_ids(table: DataFrame, ids: DataFrame, key: str, small: bool) -> tuple[DataFrame, DataFrame]:
+    """``table`` split into the rows whose ``key`` is in ``ids`` and the others.
+
+    With ``small`` (checked with :func:`ids_fit_broadcast`) the ids are broadcast, so the
+    table is scanned but not shuffled; otherwise both joins shuffle.
+    """
+    keys = ids.select(key).distinct()
+    keys = F.broadcast(keys) if small else keys
+    return table.join(keys, key, "left_semi"), table.join(keys, key, "left_anti")
+
+
+def upsert_few(
+    matches: DataFrame,
+    new: DataFrame,
+    small: bool,
+    run_ts: Column | _dt.datetime | None = None,
+    extra: Sequence[str] = (),
+) -> DataFrame:
+    """:func:`upsert_matches` for an incoming batch of a checked size.
+
+    With ``small`` only the stored rows of incoming ids take part in the merge and the rest
+    pass through, so the table is scanned once more but never shuffled. Without it this is
+    :func:`upsert_matches`. The result is the same either way.
+    """
+    if not small:
+        return upsert_matches(matches, new, run_ts, extra)
+    touched, untouched = rows_of_ids(matches, new, "subscription_id", small)
+    kept = untouched.select(
+        "subscription_id", "egaid", "updated_at",
+        *[F.col(c) if c in matches.columns else F.lit(None).alias(c) for c in extra],
+    )
+    return kept.unionByName(upsert_matches(touched, new, run_ts, extra))
+
+
 def link_change_preview(matches: DataFrame, new: DataFrame) -> DataFrame:
     """What an upsert of ``new`` into ``matches`` would do, per subscription id.
 

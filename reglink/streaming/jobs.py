@@ -10,6 +10,10 @@ by arrival order.
 
 Every micro-batch rewrites the whole table snapshot. That is exact and simple, but its cost
 grows with the table; a table format with merge support would rewrite only touched files.
+The match stream at least neither shuffles nor joins the whole table per batch when the
+batch is small: its ids fit under the broadcast threshold and it holds at most a tenth as
+many rows as the table. Only the stored rows of those ids are then compared and merged;
+the rest pass straight through to the new snapshot.
 """
 
 from __future__ import annotations
@@ -18,10 +22,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reglink.operators.maintenance import apply_subscription_changes, latest_changes, upsert_matches
+from reglink.operators.maintenance import (
+    apply_subscription_changes,
+    ids_fit_broadcast,
+    latest_changes,
+    rows_of_ids,
+    upsert_few,
+)
 from reglink.operators.matching import address_candidates, subscription_keys
 from reglink.sources.snapshots import SnapshotTable
 
+# Largest batch, as a share of the table's rows, merged by splitting off the touched rows.
+MAX_TOUCHED_SHARE = 0.1
+
 # Hidden state columns: the change last applied per id, to reject older late arrivals.
 APPLIED = ("_changed_at", "_received_at")
 # Hidden state columns: the link row as it was before the stream, so that an id whose
@@ -95,8 +108,15 @@ def start_match_stream(
         if done is not None and batch_id <= done:
             return
         state = store.read()
+        # The batch's row count bounds its ids. Only a batch that fits a broadcast and
+        # touches a small share of the table is merged by splitting the table; a large one
+        # is cheaper to merge with one shuffle join.
+        rows = batch.count()
+        small = ids_fit_broadcast(spark, rows) and rows <= state.count() * MAX_TOUCHED_SHARE
         latest = latest_changes(batch)
-        applied = state.select(
+        ids = latest.select(F.col("id").alias("subscription_id"))
+        touched, _ = rows_of_ids(state, ids, "subscription_id", small)
+        applied = touched.select(
             F.col("subscription_id").alias("id"),
             *[F.col(c) for c in APPLIED],
         )
@@ -117,7 +137,7 @@ def start_match_stream(
             ),
             "subscription_id",
         )
-        merged = upsert_matches(state, stamped, run_ts=F.current_timestamp(), extra=APPLIED + ORIGINAL)
+        merged = upsert_few(state, stamped, small, run_ts=F.current_timestamp(), extra=APPLIED + ORIGINAL)
         back = F.coalesce(F.col("_orig_present"), F.lit(False)) & F.col("egaid").eqNullSafe(F.col("_orig_egaid"))
         merged = merged.withColumn(
             "updated_at", F.when(back, F.col("_orig_updated_at")).otherwise(F.col("updated_at"))

@@ -135,3 +135,40 @@ def test_create_insert_and_fetch_users(spark, scratch_dir):
     store.write(maintenance.insert_values(store.read(USERS_SCHEMA), [("Cleo Example",)]))
     assert lookup_by_key(store.read(USERS_SCHEMA), "id", 3).first().name == "Cleo Example"
     assert store.read(USERS_SCHEMA).schema["id"].dataType.simpleString() == "int"
+
+
+@pytest.mark.parametrize("small", [True, False])
+def test_upsert_few_equals_full_upsert(spark, stored, incoming, small):
+    extra_stored = stored.withColumn("_applied", F.lit(OLD).cast("timestamp"))
+    extra_incoming = incoming.withColumn("_applied", F.lit(RUN).cast("timestamp"))
+    want = maintenance.upsert_matches(extra_stored, extra_incoming, RUN, extra=("_applied",))
+    got = maintenance.upsert_few(extra_stored, extra_incoming, small, RUN, extra=("_applied",))
+    assert sorted(got.collect()) == sorted(want.collect())
+    assert got.columns == want.columns
+
+
+def test_upsert_few_broadcasts_only_the_incoming_ids(spark, stored, incoming):
+    plan = maintenance.upsert_few(stored, incoming, True, RUN)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
+
+
+def test_split_by_ids_keeps_every_row_once(spark, stored, incoming):
+    for small in (True, False):
+        touched, untouched = maintenance.rows_of_ids(stored, incoming, "subscription_id", small)
+        assert sorted(r.subscription_id for r in touched.collect()) == [2, 3, 4, 5, 6]
+        assert sorted(r.subscription_id for r in untouched.collect()) == [7]
+
+
+def test_broadcast_limit_reads_the_session_setting(spark):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        for text, want in [("10MB", 10 * 1024 ** 2), ("10485760b", 10485760), ("-1", -1), ("64k", 65536)]:
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", text)
+            assert maintenance.broadcast_limit(spark) == want
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        assert not maintenance.ids_fit_broadcast(spark, 1)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1MB")
+        assert maintenance.ids_fit_broadcast(spark, 1000)
+        assert not maintenance.ids_fit_broadcast(spark, 10 ** 6)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
