@@ -10,7 +10,7 @@ by arrival order.
 
 Every micro-batch rewrites the whole table snapshot. That is exact and simple, but its cost
 grows with the table; a table format with merge support would rewrite only touched files.
-The match stream at least neither shuffles nor joins the whole table per batch when the
+Both streams at least neither shuffle nor join the whole table per batch when the
 batch is small: its ids fit under the broadcast threshold and it holds at most a tenth as
 many rows as the table. Only the stored rows of those ids are then compared and merged;
 the rest pass straight through to the new snapshot.
@@ -42,6 +42,17 @@ APPLIED = ("_changed_at", "_received_at")
 ORIGINAL = ("_orig_present", "_orig_egaid", "_orig_updated_at")
 
 
+def _small_batch(batch: DataFrame, state: DataFrame) -> bool:
+    """Whether to merge ``batch`` by splitting off the stored rows of its ids.
+
+    The batch's row count bounds its ids. Only a batch whose ids fit a broadcast and that
+    holds a small share of the table's rows is worth it; a large one is cheaper to merge
+    with one shuffle join.
+    """
+    rows = batch.count()
+    return ids_fit_broadcast(batch.sparkSession, rows) and rows <= state.count() * MAX_TOUCHED_SHARE
+
+
 def _seed(store: SnapshotTable, initial: DataFrame) -> None:
     if store.latest() is None:
         store.write(initial, batch_id=-1)
@@ -68,7 +79,12 @@ def start_subscription_stream(
         done = store.last_batch_id()
         if done is not None and batch_id <= done:
             return
-        merged = apply_subscription_changes(store.read(), batch, track_receipt=True)
+        state = store.read()
+        if _small_batch(batch, state):
+            touched, untouched = rows_of_ids(state, batch, "id", True)
+            merged = untouched.unionByName(apply_subscription_changes(touched, batch, track_receipt=True))
+        else:
+            merged = apply_subscription_changes(state, batch, track_receipt=True)
         store.write(merged, batch_id=batch_id)
 
     writer = changes.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
@@ -108,11 +124,7 @@ def start_match_stream(
         if done is not None and batch_id <= done:
             return
         state = store.read()
-        # The batch's row count bounds its ids. Only a batch that fits a broadcast and
-        # touches a small share of the table is merged by splitting the table; a large one
-        # is cheaper to merge with one shuffle join.
-        rows = batch.count()
-        small = ids_fit_broadcast(spark, rows) and rows <= state.count() * MAX_TOUCHED_SHARE
+        small = _small_batch(batch, state)
         latest = latest_changes(batch)
         ids = latest.select(F.col("id").alias("subscription_id"))
         touched, _ = rows_of_ids(state, ids, "subscription_id", small)
