@@ -416,3 +416,41 @@ def locality_pattern_hazards(register: DataFrame) -> DataFrame:
         wildcard.alias("has_wildcard"),
         backslash.alias("has_backslash"),
     )
+
+
+# Whitespace ignored when house numbers are compared loosely: the ASCII set, as in text keys.
+HOUSE_SPACE = " \t\n\u000b\f\r"
+
+
+def house_number_near_misses(subscription: DataFrame, link: DataFrame, register: DataFrame) -> DataFrame:
+    """Pending subscriptions without a candidate that would meet entrances on a looser number.
+
+    The house key keeps inner spaces, so a typed ``12 a`` never meets a register ``12a``.
+    For each pending subscription with complete keys and no relaxed candidate, this lists
+    the entrances it would meet if house numbers were compared with all whitespace removed:
+    ``subscription_id, egaid, typed_number, register_number`` (raw texts, for a person to
+    confirm). Such pairs always differ on the exact house key, or the subscription would have
+    a candidate. ``register`` must carry the raw number (``register_keys(...,
+    carry=("house_number",))``). The candidate count comes from ``address_candidates``, one
+    row per subscription, and the loose join reads both sides straight from a shuffle.
+    """
+    linked = link.select(F.col("subscription_id").alias("id"))
+    keys = _complete(subscription_keys(subscription.join(linked, "id", "left_anti"), keep=("streetNumber",)))
+    lonely = address_candidates(keys, register).where(F.col("candidates") == 0)
+    lonely = lonely.select("id", "postal_code", "street_name", "raw_streetNumber",
+                           F.translate("house_number", HOUSE_SPACE, "").alias("loose_house"))
+    reg = register_address_keys(register).select(
+        "egaid", "postal_code", "street_key", "raw_house_number",
+        F.translate("house_number", HOUSE_SPACE, "").alias("loose_house"),
+    )
+    cond = [
+        F.col("k.postal_code") == F.col("r.postal_code"),
+        F.col("k.loose_house") == F.col("r.loose_house"),
+        F.col("k.street_name") == F.col("r.street_key"),
+    ]
+    return lonely.alias("k").join(reg.alias("r"), cond).select(
+        F.col("k.id").alias("subscription_id"),
+        F.col("r.egaid").alias("egaid"),
+        F.col("k.raw_streetNumber").alias("typed_number"),
+        F.col("r.raw_house_number").alias("register_number"),
+    )

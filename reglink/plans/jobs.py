@@ -146,6 +146,13 @@ def locality_pattern_hazards(spark: SparkSession, root: str) -> DataFrame:
     return matching.locality_pattern_hazards(register)
 
 
+def house_number_near_misses(spark: SparkSession, root: str) -> DataFrame:
+    """Pending subscriptions without candidates that meet entrances when house-number spaces are ignored."""
+    t = Tables(spark, root)
+    register = matching.register_keys(t.entrance, t.building, t.street, carry=("house_number",))
+    return matching.house_number_near_misses(t.subscription, t.link, register)
+
+
 # Link table maintenance
 
 

@@ -244,3 +244,41 @@ def test_street_key_collisions_and_locality_hazards(spark):
     hazards = {r.egaid: (r.matches_any_town, r.has_wildcard, r.has_backslash)
                for r in matching.locality_pattern_hazards(reg).collect()}
     assert hazards == {11: (False, True, False), 12: (True, False, False), 13: (False, False, True)}
+
+
+def test_house_number_near_misses(spark):
+    # Made-up register: one street with entrances "12a", "7 B" and "3".
+    street = spark.createDataFrame([(1, "Seeweg", "S.weg")], SCHEMAS["street"])
+    building = spark.createDataFrame([(1, "existing")], SCHEMAS["building"])
+    entrance = spark.createDataFrame(
+        [
+            (10, 1, 1, "12a", 1000, "Ort", True),
+            (11, 1, 1, "7 B", 1000, "Ort", False),
+            (12, 1, 1, "3", 1000, "Ort", True),
+            (13, 1, 1, "12A ", 1000, "Ort", True),
+        ],
+        SCHEMAS["entrance"],
+    )
+    subscription = spark.createDataFrame(
+        [
+            (1, "RUNNING", _contact("Seeweg", "12 a", "1000", "Ort"), None),
+            (2, "RUNNING", _contact("S. Weg", "7B", "1000", "Ort"), None),
+            (3, "RUNNING", _contact("Seeweg", "3", "1000", "Ort"), None),
+            (4, "RUNNING", _contact("Seeweg", "12\ta", "1000", "Ort"), None),
+            (5, "RUNNING", _contact("Seeweg", "12 a", "1000", "Ort"), None),
+            (6, "RUNNING", _contact("Seeweg", None, "1000", "Ort"), None),
+            (7, "RUNNING", _contact("Seeweg", "12 a", "2000", "Ort"), None),
+            (8, "RUNNING", None, None),
+        ],
+        "id bigint, state string, contact string, updated_at timestamp",
+    )
+    link = spark.createDataFrame([(5, None, None)], SCHEMAS["link"])
+    register = matching.register_keys(entrance, building, street, carry=("house_number",))
+    got = sorted(tuple(r) for r in matching.house_number_near_misses(subscription, link, register).collect())
+    assert got == [
+        (1, 10, "12 a", "12a"),
+        (1, 13, "12 a", "12A "),
+        (2, 11, "7B", "7 B"),
+        (4, 10, "12\ta", "12a"),
+        (4, 13, "12\ta", "12A "),
+    ]
