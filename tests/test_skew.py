@@ -189,3 +189,22 @@ def test_single_claim_entrances_at_a_hot_register_address(spark, skew_conf):
     assert got == sorted([i for i in range(N_SUBS) if i % 4 != 0] + [4])
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin(skew=true)" in plan
+
+
+def test_relaxed_pairs_on_a_hot_address_are_exact_and_split(spark, skew_conf):
+    subs, register = _inputs(spark)
+    # More rows on the hot address, so that it holds about three quarters of all rows.
+    more = spark.range(10 ** 6, 10 ** 6 + N_SUBS).select("id", F.lit(_contact("Hot Street")).alias("contact"))
+    subs = subs.unionByName(more)
+    link = spark.createDataFrame([(1, None, None)], "subscription_id bigint, egaid bigint, updated_at timestamp")
+    df = matching.match_relaxed(subs, link, register)
+    got = sorted((r.subscription_id, r.egaid) for r in df.collect())
+    want = []
+    for i in list(range(N_SUBS)) + [N_SUBS + 2, N_SUBS + 4] + list(range(10 ** 6, 10 ** 6 + N_SUBS)):
+        if i % 2 == 0 or i >= N_SUBS:
+            want += [(i, 0), (i, N_STREETS)]
+        elif i < N_STREETS and i != 1:
+            want.append((i, i))
+    assert got == sorted(want)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin(skew=true)" in plan
