@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reglink.functions.json import is_json_object
 from reglink.operators.contracts import invalid_contract_dates
-from reglink.operators.duplicates import duplicate_records, official_duplicates
+from reglink.operators.duplicates import PLACE, duplicate_groups, official_duplicates, with_street
 
 
 def malformed_contact() -> F.Column:
@@ -50,7 +50,12 @@ def quality_summary(
         F.count_if(malformed_contact()).alias("malformed_contacts"),
     )
     dups = official_duplicates(entrance, street).agg(F.count("*").alias("official_duplicate_groups"))
-    recs = duplicate_records(entrance, street).agg(F.count("*").alias("duplicate_records"))
+    # Rows in repeated groups, counted as the sum of group sizes: no join back to the rows.
+    keys = [*PLACE, "name"]
+    complete = with_street(entrance, street).where(F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in keys)))
+    recs = duplicate_groups(complete, keys, "_n").agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("duplicate_records")
+    )
     bad_dates = invalid_contract_dates(circuit).agg(F.count("*").alias("invalid_contract_dates"))
     present = link.where(F.col("egaid").isNotNull()).select("egaid")
     dangling = present.join(entrance.select("egaid"), "egaid", "left_anti").agg(
