@@ -208,3 +208,20 @@ def test_relaxed_pairs_on_a_hot_address_are_exact_and_split(spark, skew_conf):
     assert got == sorted(want)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin(skew=true)" in plan
+
+
+def test_pending_without_official_on_a_hot_address_is_exact_and_split(spark, skew_conf):
+    subs, register = _inputs(spark)
+    # More rows on the hot address, so that it holds about three quarters of all rows.
+    more = spark.range(10 ** 6, 10 ** 6 + N_SUBS).select("id", F.lit(_contact("Hot Street")).alias("contact"))
+    subs = subs.unionByName(more)
+    # Only the hot address and street 1 have official entrances.
+    register = register.withColumn("is_official", F.col("egaid").isin(0, 1))
+    link = spark.createDataFrame([(3, None, None)], "subscription_id bigint, egaid bigint, updated_at timestamp")
+    df = matching.pending_without_official(subs, link, register)
+    got = sorted(r.subscription_id for r in df.collect())
+    hot = {i for i in range(N_SUBS) if i % 2 == 0} | {N_SUBS + 2, N_SUBS + 4} | set(range(10 ** 6, 10 ** 6 + N_SUBS))
+    everyone = set(range(N_SUBS + 5)) | set(range(10 ** 6, 10 ** 6 + N_SUBS))
+    assert got == sorted(everyone - hot - {1, 3})
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin(skew=true)" in plan
