@@ -23,7 +23,7 @@ Plan shape, chosen for skewed data at scale:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reglink.functions.json import with_contact
@@ -303,16 +303,19 @@ def candidate_review(
     The register locality comes from ``register.raw_locality`` when the register carries it
     (``register_keys(..., carry=("locality",))``), otherwise from ``entrance``. A
     subscription's candidate count is the number of register rows at its address key, so it
-    is counted on the register side, partitioned by the address as one struct. The pair
-    join then sits directly on two shuffles and adaptive execution can split a hot address.
+    is counted on the register side: a partial count per address struct, joined back to the
+    register rows on that struct. That join streams the rows of a crowded address instead of
+    buffering them as a window would. The pair join then sits directly on two shuffles and
+    adaptive execution can split a hot address.
     """
     keys = _complete(
         subscription_keys(subscription.join(
             link.select(F.col("subscription_id").alias("id")), "id", "left_anti"
         ), keep=("city",))
     )
-    per_address = Window.partitionBy(F.struct(*ADDRESS_KEYS))
-    reg = register_address_keys(register).withColumn("_candidates", F.count("*").over(per_address))
+    reg = register_address_keys(register).withColumn("_address", F.struct(*ADDRESS_KEYS))
+    counts = reg.groupBy("_address").agg(F.count("*").alias("_candidates"))
+    reg = reg.join(counts, "_address").drop("_address")
     pairs = _address_join(keys, reg)
     carried = "raw_locality" in register.columns
     out = pairs.select(
