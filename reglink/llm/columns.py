@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from reglink.sources.workdir import work_dir
+
 Compute = Callable[[list], Sequence[pa.Array]]
 
 
@@ -49,6 +51,16 @@ def with_columns(
     return kept.mapInArrow(run, schema)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written compressed to the session's shared folder and read back.
+
+    It cuts the lineage as a checkpoint does, at a fraction of the space.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def slices(values: Sequence, max_bytes: int) -> Iterator[tuple[int, int]]:
     """Ranges of ``values`` whose lengths add up to at most ``max_bytes``, or single values."""
     start, size = 0, 0

@@ -26,9 +26,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reglink.llm.columns import slices, with_columns, without
+from reglink.llm.columns import slices, stored, with_columns, without
 from reglink.llm.suffix_array import suffix_array
-from reglink.sources.workdir import work_dir
 
 ANCHOR = 32
 #: A phrase starts at the lowest 8-byte hash of some 40 neighbouring ones.
@@ -168,26 +167,26 @@ def repeated_spans(keyed: DataFrame, length: int = 200) -> DataFrame:
                 owner, start, count, anchor, content = stretches([x or b"" for x in bodies[a:b]], length)
                 yield _rows("anchor content key start count", _signed(anchor), _signed(content), keys[a:b][owner], start, count)
 
-    spark = keyed.sparkSession
-    path = f"{work_dir(spark, 'stretches')}"
-    keyed.select("key", "body").mapInArrow(
+    found = stored(keyed.select("key", "body").mapInArrow(
         find, "anchor bigint, content bigint, key bigint, start bigint, count bigint"
-    ).write.parquet(path)
-    found = spark.read.parquet(path)
+    ), "stretches")
     # Grouped by a struct, so that the join shuffles the counts again and can split a hot anchor.
     shared = found.groupBy(F.struct("anchor").alias("a")).agg(F.count("*").alias("n")).where("n > 1").select("a.anchor")
     kept = found.join(shared, "anchor")
-    distinct = kept.groupBy("anchor", "content").agg(
-        F.count("*").alias("copies"), F.min(F.struct("key", "start", "count")).alias("at")
-    ).checkpoint()
+    distinct = stored(
+        kept.groupBy(F.struct("anchor", "content").alias("s"))
+        .agg(F.count("*").alias("copies"), *[F.first(c).alias(c) for c in ("key", "start", "count")])
+        .select("s.*", "copies", "key", "start", "count"),
+        "distinct-stretches",
+    )
     whole = kept.join(distinct.where("copies > 1").select("anchor", "content"), ["anchor", "content"]).select(
         "key", F.col("start").alias("begin"), (F.col("start") + F.col("count") + length - 1).alias("end")
     )
     mixed = distinct.groupBy(F.struct("anchor").alias("a")).agg(F.count("*").alias("kinds")).where("kinds > 1")
     wanted = (
         distinct.join(mixed.select("a.anchor", "kinds"), "anchor")
-        .groupBy(F.col("at.key").alias("wanted_by"))
-        .agg(F.collect_list(F.struct("anchor", "kinds", "at.start", "at.count")).alias("parts"))
+        .groupBy(F.col("key").alias("wanted_by"))
+        .agg(F.collect_list(F.struct("anchor", "kinds", "start", "count")).alias("parts"))
     )
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,9 +199,11 @@ def repeated_spans(keyed: DataFrame, length: int = 200) -> DataFrame:
             if out:
                 yield _rows("anchor kinds key start bytes", *zip(*out, strict=True))
 
-    strings = keyed.select("key", "body").join(wanted, F.col("key") == F.col("wanted_by")).select(
-        "key", "body", "parts"
-    ).mapInArrow(read, "anchor bigint, kinds bigint, key bigint, start bigint, bytes binary").checkpoint()
+    strings = stored(
+        keyed.select("key", "body").join(wanted, F.col("key") == F.col("wanted_by")).select("key", "body", "parts")
+        .mapInArrow(read, "anchor bigint, kinds bigint, key bigint, start bigint, bytes binary"),
+        "compared-stretches",
+    )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, starts, texts in _whole_groups(batches):
