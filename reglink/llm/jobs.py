@@ -7,9 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reglink.llm import byte_bpe, decontamination, repeats, simhash, toxicity
+from reglink.llm import byte_bpe, decontamination, html_text, licences, repeats, simhash, top_k, toxicity, warc
 from reglink.sources.tables import read_table
-from reglink.sources.workdir import checkpoint_root
+from reglink.sources.workdir import checkpoint_root, work_dir
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,3 +59,29 @@ def token_ids(spark: SparkSession, folder: str, tokenizer_dir: str | None = None
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best partners of every fiftieth vector, among all others."""
+    checkpoint_root(spark)
+    return top_k.top_k(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as its record says, after all were written to archives and read back."""
+    path = work_dir(spark, "archives")
+    warc.write_archives(read_table(spark, folder, "pages"), path)
+    found = warc.read_archives(spark, path)
+    return found.where("gap IS NULL").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Visible text of every page."""
+    return html_text.extract_text(read_table(spark, folder, "pages")).select("page_id", "url", "text")
+
+
+def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in all documents, with their family."""
+    checkpoint_root(spark)
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return licences.licence_notices(docs, licences.train(docs))

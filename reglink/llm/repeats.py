@@ -254,12 +254,15 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, lis
         yield held
 
 
-def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 200) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 200, whole_characters: bool = False
+) -> DataFrame:
     """Add what is left of each text: ``kept`` (bytes), ``n_bytes``, ``n_removed``, ``n_spans``.
 
     Null texts count as empty. Rows that repeat each other are different texts, so all of a
     repeated text of at least ``length`` bytes is removed. Passages are judged on the texts as
-    given, not on what is left. All other columns are kept; columns with the new names are
+    given, not on what is left. With ``whole_characters``, a character that is partly covered
+    is removed as well, so that what is left is text. All other columns are kept; columns with the new names are
     replaced.
     """
     base = without(docs, ["kept", "n_bytes", "n_removed", "n_spans", "repeat_key", "repeat_spans"])
@@ -271,7 +274,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     with_text = joined.withColumn("repeat_spans", F.struct(body.alias("body"), F.col("repeat_spans").alias("spans")))
 
     def compute(rows: list) -> list[pa.Array]:
-        out = [cut(r["body"], [(s["begin"], s["end"]) for s in r["spans"] or ()]) for r in rows]
+        out = [cut(r["body"], [(s["begin"], s["end"]) for s in r["spans"] or ()], whole_characters) for r in rows]
         kept, runs = [k for k, _ in out], [n for _, n in out]
         sizes = [len(r["body"]) for r in rows]
         removed = [n - len(k) for n, k in zip(sizes, kept, strict=True)]
@@ -281,10 +284,15 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     return with_columns(with_text, "repeat_spans", added, lambda: compute).drop("repeat_spans")
 
 
-def cut(body: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
+def cut(body: bytes, spans: list[tuple[int, int]], whole_characters: bool = False) -> tuple[bytes, int]:
     """``body`` without the spans, and the number of maximal runs that were removed."""
     parts, runs, done, reached = [], 0, 0, -1
     for begin, end in sorted(spans):
+        if whole_characters:
+            while begin > 0 and body[begin] & 0xC0 == 0x80:
+                begin -= 1
+            while end < len(body) and body[end] & 0xC0 == 0x80:
+                end += 1
         if begin > reached:
             parts.append(body[done:begin])
             runs += 1
