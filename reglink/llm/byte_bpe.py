@@ -12,8 +12,8 @@ Token ids are stored packed as little-endian unsigned 32-bit integers in a binar
 from __future__ import annotations
 
 import base64
+import hashlib
 import heapq
-import uuid
 
 import numpy as np
 import pyarrow as pa
@@ -80,16 +80,14 @@ class ByteBPE:
     #: Rows merged together; bounds the matrices.
     MAX_ROWS = 1 << 14
     #: Encoded words remembered at a time.
-    MAX_WORDS = 500_000
+    MAX_WORDS = 150_000
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks = ranks
         self.find_pieces = regex.compile(pattern).findall
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
-        self.tokens: list[bytes] = [b""] * (max(ranks.values()) + 1)
         pairs = []
         for token, rank in ranks.items():
-            self.tokens[rank] = token
             for cut in range(1, len(token)):
                 left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
                 if left is not None and right is not None:
@@ -122,11 +120,6 @@ class ByteBPE:
             return self.find_pieces(text)
         return text.replace(" ", "\0 ").split("\0")
 
-    def decode(self, packed: list[bytes | None]) -> list[bytes]:
-        """Bytes that each list of packed ids stands for."""
-        tokens = self.tokens
-        return [b"".join([tokens[i] for i in np.frombuffer(p or b"", "<u4").tolist()]) for p in packed]
-
     def _merge(self, pieces: set[str]) -> dict[str, bytes]:
         out: dict[str, bytes] = {}
         buckets: dict[int, list[tuple[str, bytes]]] = {}
@@ -232,7 +225,12 @@ def _encoder(key: str, shared: Broadcast) -> ByteBPE:
 
 def _share(docs: DataFrame, ranks: dict[bytes, int]) -> tuple[str, Broadcast]:
     """The vocabulary for the executors, with a key that tells it from others."""
-    return uuid.uuid4().hex, docs.sparkSession.sparkContext.broadcast(ranks)
+    key = hashlib.sha256(b"".join(b"%d %b\n" % (rank, token) for token, rank in ranks.items())).hexdigest()
+    return key, docs.sparkSession.sparkContext.broadcast(ranks)
+
+
+#: Characters encoded at a time.
+CHUNK = 2 << 20
 
 
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text: str = "text") -> DataFrame:
@@ -246,15 +244,28 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text: str = "text
         encoder = _encoder(key, shared)
         return lambda texts: [pa.array(encoder.encode(texts), pa.binary())]
 
-    return with_columns(docs, text, "token_ids binary", make)
+    return with_columns(docs, text, "token_ids binary", make, CHUNK)
+
+
+def token_list(ranks: dict[bytes, int]) -> list[bytes]:
+    """The bytes of each token, by id."""
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return tokens
+
+
+def decode(packed: bytes | None, tokens: list[bytes]) -> bytes:
+    """The bytes that packed ids stand for."""
+    return b"".join([tokens[i] for i in np.frombuffer(packed or b"", "<u4").tolist()])
 
 
 def decode_documents(docs: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids") -> DataFrame:
     """Add ``decoded``: the bytes that the packed ids stand for; empty for null."""
-    key, shared = _share(docs, ranks)
+    shared = docs.sparkSession.sparkContext.broadcast(token_list(ranks))
 
     def make():
-        encoder = _encoder(key, shared)
-        return lambda packed: [pa.array(encoder.decode(packed), pa.binary())]
+        tokens = shared.value
+        return lambda packed: [pa.array([decode(p, tokens) for p in packed], pa.binary())]
 
-    return with_columns(docs, ids, "decoded binary", make)
+    return with_columns(docs, ids, "decoded binary", make, CHUNK)
