@@ -33,9 +33,6 @@ CUSTOM_FIELDS: dict[str, str] = {
     "circuit_contract_expiring_date": "date",
 }
 
-# JSON string literals, written as an unrolled loop so that long strings match quickly.
-_JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-
 _NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
@@ -43,51 +40,18 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _count_char(c: Column, ch: str) -> Column:
-    return F.length(c) - F.length(F.replace(c, F.lit(ch), F.lit("")))
-
-
-# Nesting levels the structure test reduces exactly; deeper text uses a bracket count.
-_EXACT_DEPTH = 4
-
-
-def _reduce_level(shape: Column) -> Column:
-    inner_objects = F.regexp_replace(shape, r"\{[^{}\[\]]*\}", "o")
-    return F.regexp_replace(inner_objects, r"\[[^{}\[\]]*\]", "a")
-
-
-def _structure(shape: Column, levels: int) -> Column:
-    reduced = _reduce_level(shape)
-    if levels == 1:
-        deep = (
-            (_count_char(reduced, "{") == _count_char(reduced, "}"))
-            & (_count_char(reduced, "[") == _count_char(reduced, "]"))
-            & reduced.rlike(r"^\{.*\}$")
-        )
-        return F.when(reduced == "o", True).when(reduced.rlike(r"^[oax]*$"), False).otherwise(deep)
-    return (
-        F.when(reduced == "o", True)
-        .when(reduced.rlike(r"^[oax]*$"), False)
-        .otherwise(_structure(reduced, levels - 1))
-    )
-
-
 def is_json_object(c: Column | str) -> Column:
     """True when the text is exactly one well-formed JSON object; False otherwise, NULL included.
 
-    ``json_object_keys`` checks the JSON syntax and that the first value is an object, but
-    like every Jackson-based reader it stops after that value, so ``{"a":1}}`` or
-    ``{"a":1}{"b":2}`` would pass. The structure test closes that gap: string literals are
-    removed, every other run of non-bracket text becomes ``x`` and whitespace is dropped,
-    then innermost ``{...}`` pairs become ``o`` and ``[...]`` pairs ``a``, one level at a
-    time and only while undecided. One object and nothing else reduces to exactly ``o``;
-    a flat object takes one level. Text nested deeper than the levels reduced falls back to
-    requiring balanced brackets and a final ``}``.
+    Spark's JSON functions stop after the first value, so ``{"a":1} x`` or ``{"a":1}{"b":2}``
+    would pass one alone. The text is therefore also read as the only element of an array,
+    which finds a second value after a comma, and as the only field of an object, which finds
+    anything else that follows.
     """
     text = _col(c)
-    shape = F.regexp_replace(F.regexp_replace(text, _JSON_STRING, ""), r"[^{}\[\]\s]+", "x")
-    shape = F.regexp_replace(shape, r"\s+", "")
-    return F.coalesce(F.json_object_keys(text).isNotNull() & _structure(shape, _EXACT_DEPTH), F.lit(False))
+    element = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    field = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.coalesce(F.json_object_keys(text).isNotNull() & (element == 1) & field.isNotNull(), F.lit(False))
 
 
 def _struct_of(fields: Mapping[str, T.DataType]) -> T.StructType:
@@ -145,9 +109,13 @@ def is_json_number(v: Column) -> Column:
 
 
 def variant_decimal(v: Column, type_name: str = "decimal(18,2)", numbers_only: bool = False) -> Column:
-    """A variant number or numeric string as a decimal, rounded half up; NULL if it does not fit."""
+    """A variant number or numeric string as a decimal, rounded half up.
+
+    NULL if it does not fit, and for every other JSON value, ``true`` included.
+    """
     value = F.try_variant_get(v, "$", type_name)
-    return F.when(is_json_number(v), value) if numbers_only else value
+    usable = is_json_number(v) if numbers_only else is_json_number(v) | (F.schema_of_variant(v) == "STRING")
+    return F.when(usable, value)
 
 
 def expand_json_fields(

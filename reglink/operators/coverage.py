@@ -108,16 +108,13 @@ def postal_code_match_rates(subscription: DataFrame, link: DataFrame) -> DataFra
 def building_subscription_counts(link: DataFrame, entrance: DataFrame, subscription: DataFrame) -> DataFrame:
     """Linked entrances, link rows and running subscriptions per building id.
 
-    Two partial aggregations (per entrance, then per building) replace a distinct count.
+    Links are counted per entrance before the join, so an entrance with very many links joins
+    as one row. Entrance ids are unique in the register, which makes a distinct count needless.
     """
     running = _running(subscription).select(F.col("id").alias("subscription_id"), F.lit(1).alias("_run"))
     links = link.where(F.col("egaid").isNotNull()).join(running, "subscription_id", "left")
-    per_entrance = (
-        links.join(entrance.select("egaid", "egid"), "egaid")
-        .groupBy("egid", "egaid")
-        .agg(F.count("*").alias("_links"), F.count("_run").alias("_running"))
-    )
-    return per_entrance.groupBy("egid").agg(
+    per_entrance = links.groupBy("egaid").agg(F.count("*").alias("_links"), F.count("_run").alias("_running"))
+    return per_entrance.join(entrance.select("egaid", "egid"), "egaid").groupBy("egid").agg(
         F.count("*").alias("entrances"),
         F.sum("_links").alias("subscriptions"),
         F.sum("_running").alias("running"),

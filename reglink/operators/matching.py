@@ -402,13 +402,13 @@ def street_key_collisions(register: DataFrame) -> DataFrame:
 def locality_pattern_hazards(register: DataFrame) -> DataFrame:
     """Register entrances whose locality key makes the strict town test lenient.
 
-    An empty key matches any typed town, ``_`` and ``%`` act as wildcards and a backslash
+    A key that is empty or holds only ``%`` matches any typed town, ``_`` and ``%`` act as wildcards and a backslash
     escapes the next character. ``register`` must carry the raw locality
     (``register_keys(..., carry=("locality",))``). Output: ``egaid, locality, location,
     matches_any_town, has_wildcard, has_backslash``.
     """
     loc = F.col("location")
-    any_town = loc == ""
+    any_town = F.replace(loc, F.lit("%"), F.lit("")) == ""
     wildcard = F.instr(loc, "_") + F.instr(loc, "%") > 0
     backslash = F.instr(loc, "\\") > 0
     return register.where(any_town | wildcard | backslash).select(

@@ -21,7 +21,7 @@ from reglink.sources.schemas import SCHEMAS, USERS_SCHEMA
 from reglink.sources.snapshots import SnapshotTable
 from reglink.sources.tables import Tables
 from reglink.sources.workdir import work_dir
-from reglink.streaming.feeds import read_change_stream
+from reglink.streaming.feeds import read_change_table
 from reglink.streaming.jobs import (
     read_link_state,
     read_subscription_state,
@@ -156,12 +156,17 @@ def house_number_near_misses(spark: SparkSession, root: str) -> DataFrame:
 # Link table maintenance
 
 
-def strict_match_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert the strict match of every subscription into the link table."""
+def strict_match_refresh(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Upsert the strict match of every subscription into the link table.
+
+    With a ``state`` folder, each run goes on from the table that the last one left there. By
+    default the run starts from the given link table in a folder of its own.
+    """
     t = Tables(spark, root)
     new = matching.match_strict(t.subscription, _register(t))
-    store = SnapshotTable(spark, f"{work_dir(spark, 'strict_match_refresh')}/link")
-    store.write(maintenance.upsert_matches(t.link, new, run_ts=RUN_TS))
+    store = SnapshotTable(spark, f"{state or work_dir(spark, 'strict_match_refresh')}/link")
+    current = store.read(SCHEMAS["link"]) if store.latest() else t.link
+    store.write(maintenance.upsert_matches(current, new, run_ts=RUN_TS))
     return store.read(SCHEMAS["link"])
 
 
@@ -190,22 +195,28 @@ def subscription_apply_changes(spark: SparkSession, root: str) -> DataFrame:
     return store.read(SCHEMAS["subscription"])
 
 
-def match_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Run the change-feed match stream to the end of the feed and return the link table."""
+def match_stream(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Run the change-feed match stream to the end of the feed and return the link table.
+
+    With a ``state`` folder, a stopped or repeated run resumes after the last finished batch.
+    """
     t = Tables(spark, root)
-    folder = work_dir(spark, "match_stream")
+    folder = state or work_dir(spark, "match_stream")
     register = _stored_addresses(spark, t, "match_stream")
-    changes = read_change_stream(spark, root, file_glob="subscription_change.parquet")
+    changes = read_change_table(spark, root)
     q = start_match_stream(changes, t.link, register, f"{folder}/link", f"{folder}/checkpoint")
     q.awaitTermination()
     return read_link_state(spark, f"{folder}/link")
 
 
-def subscription_stream_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Run the subscription merge stream to the end of the feed and return the table."""
+def subscription_stream_merge(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Run the subscription merge stream to the end of the feed and return the table.
+
+    With a ``state`` folder, a stopped or repeated run resumes after the last finished batch.
+    """
     t = Tables(spark, root)
-    folder = work_dir(spark, "subscription_stream_merge")
-    changes = read_change_stream(spark, root, file_glob="subscription_change.parquet")
+    folder = state or work_dir(spark, "subscription_stream_merge")
+    changes = read_change_table(spark, root)
     q = start_subscription_stream(changes, t.subscription, f"{folder}/subscription", f"{folder}/checkpoint")
     q.awaitTermination()
     return read_subscription_state(spark, f"{folder}/subscription")

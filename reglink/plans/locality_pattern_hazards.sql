@@ -9,7 +9,7 @@ WITH reg AS (
         WHERE status IS NOT NULL AND status NOT IN ('unusable', 'demolished', 'unrealised')
     )
 )
-SELECT egaid, locality, location, location = '' AS matches_any_town,
+SELECT egaid, locality, location, replace(location, '%', '') = '' AS matches_any_town,
        (strpos(location, '_') + strpos(location, '%')) > 0 AS has_wildcard,
        strpos(location, '\') > 0 AS has_backslash
 FROM reg

@@ -14,7 +14,8 @@ VALUES = st.text(alphabet='ab {}[]":,\\é', max_size=6)
 OBJECTS = st.dictionaries(st.sampled_from(["street", "zip", "city"]),
                           st.one_of(VALUES, st.integers(-5, 99999), st.none(), st.lists(st.integers(0, 3), max_size=2)),
                           max_size=3)
-SUFFIXES = st.sampled_from(["", " ", "}", "]", " x", "{}", '{"a":1}', "\n", ",", "[]"])
+SUFFIXES = st.sampled_from(["", " ", "}", "]", " x", "{}", '{"a":1}', "\n", ",", "[]", '"junk"', ' ""', ',"b"', ',{"a":1}',
+                            '{"a":{"b":{"c":{"d":{"e":{"f":1}}}}}}'])
 
 
 def python_is_object(text: str) -> bool:
