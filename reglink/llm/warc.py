@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reglink.llm.columns import stored
+
 #: Payloads under this size are always stored in full.
 LEAST_REVISIT = 100
 END = "\r\n\r\n"
@@ -42,12 +44,14 @@ def write_archives(pages: DataFrame, path: str, crawled: str = "1970-01-01T00:00
     """
     body = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     found = pages.select("page_id", "url", body.alias("body")).withColumn("digest", F.sha2("body", 256))
-    stored = (
+    # Kept as a table, so that the planner knows its size and need not shuffle the pages for a few.
+    repeated = stored(
         found.where(F.octet_length("body") >= LEAST_REVISIT)
         .groupBy(F.struct("digest").alias("d")).agg(F.min("page_id").alias("first_page"), F.count("*").alias("n"))
-        .where("n > 1").select("d.digest", "first_page")
+        .where("n > 1").select("d.digest", "first_page"),
+        "repeated-payloads",
     )
-    joined = found.join(stored, "digest", "left")
+    joined = found.join(repeated, "digest", "left")
     revisit = F.coalesce(F.col("page_id") != F.col("first_page"), F.lit(False))
     size = F.octet_length("body").cast("string")
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), size, F.lit(END))
