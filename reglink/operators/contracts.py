@@ -24,12 +24,24 @@ DEFAULT_HORIZON_MONTHS = 3.5
 EXPIRY_KEY = "circuit_contract_expiry"
 
 
+def with_custom_fields(circuit: DataFrame) -> DataFrame:
+    """``circuit`` with its parsed custom fields as ``_custom``, unless it has them already.
+
+    The fields come out of a one-element ``inline``. Filters on them stay above it, so the JSON
+    is parsed once per row and not again in each filter.
+    """
+    if "_custom" in circuit.columns:
+        return circuit
+    parsed = custom_fields("custom_field_data").alias("_custom")
+    return circuit.select("*", F.inline(F.array(F.struct(parsed))))
+
+
 def _expiry_text() -> Column:
-    return custom_fields("custom_field_data").getField(EXPIRY_KEY)
+    return F.col("_custom").getField(EXPIRY_KEY)
 
 
 def expiry_date(on_invalid: str = "error") -> Column:
-    """The contract expiry of each circuit row as a date."""
+    """The contract expiry of each row of ``with_custom_fields`` as a date."""
     if on_invalid not in ("error", "null"):
         raise ValueError("on_invalid must be 'error' or 'null'")
     raw = _expiry_text()
@@ -44,13 +56,13 @@ def expiry_date(on_invalid: str = "error") -> Column:
 
 def with_contract_expiry(circuit: DataFrame, on_invalid: str = "error") -> DataFrame:
     """All circuit columns behind the contract expiry read from the custom fields."""
-    return circuit.select(expiry_date(on_invalid).alias(EXPIRY_KEY), *circuit.columns)
+    return with_custom_fields(circuit).select(expiry_date(on_invalid).alias(EXPIRY_KEY), *circuit.columns)
 
 
 def invalid_contract_dates(circuit: DataFrame) -> DataFrame:
     """Circuits whose expiry text is present but not a strict real date."""
     raw = _expiry_text()
-    return circuit.where(raw.isNotNull() & strict_date(raw).isNull()).select(
+    return with_custom_fields(circuit).where(raw.isNotNull() & strict_date(raw).isNull()).select(
         "id", "cid", raw.alias("raw_value")
     )
 
@@ -59,8 +71,9 @@ def split_contract_dates(circuit: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Clean expiry table (valid or absent expiry) and the quarantined circuits."""
     raw = _expiry_text()
     bad = raw.isNotNull() & strict_date(raw).isNull()
-    clean = with_contract_expiry(circuit.where(~bad), on_invalid="null")
-    return clean, circuit.where(bad)
+    parsed = with_custom_fields(circuit)
+    clean = with_contract_expiry(parsed.where(~bad), on_invalid="null").select(EXPIRY_KEY, *circuit.columns)
+    return clean, parsed.where(bad).select(*circuit.columns)
 
 
 def expiring_contracts(
@@ -101,19 +114,48 @@ def expiry_report(
 
 
 def expand_custom_fields(circuit: DataFrame) -> DataFrame:
-    """The six custom fields as typed columns: charges as decimals, the rest as dates."""
-    parsed = custom_fields("custom_field_data")
-    cols = [F.col("id")]
+    """The six custom fields as typed columns behind the id: charges as decimals, the rest as dates."""
+    return with_custom_fields(circuit).select("id", *_typed_fields())
+
+
+def _typed_fields() -> list[Column]:
+    cols = []
     for key, type_name in CUSTOM_FIELDS.items():
-        raw = parsed.getField(key)
+        raw = F.col("_custom").getField(key)
         value = variant_decimal(raw, type_name) if type_name.startswith("decimal") else strict_date(raw)
         cols.append(value.alias(key))
-    return circuit.select(*cols)
+    return cols
+
+
+def contract_cost_schedule(circuit: DataFrame, provider: DataFrame) -> DataFrame:
+    """Charges per provider and calendar month, for circuits with a start and a later end.
+
+    A circuit runs in every month from that of its start to that of its end and is charged for
+    whole months; its one-time charge falls in the first. NULL charges are skipped. Circuits are
+    summed per provider, first and last month before they are spread over months, so the rows
+    spread do not grow with the number of circuits.
+    """
+    start, end = "circ_org_effective_rfs", EXPIRY_KEY
+    typed = with_custom_fields(circuit).select("provider_id", *_typed_fields()).where(F.col(start) <= F.col(end))
+    spans = typed.groupBy(
+        "provider_id", F.trunc(start, "month").alias("first"), F.trunc(end, "month").alias("last")
+    ).agg(
+        F.count("*").alias("circuits"), F.sum("circ_org_mrc").alias("recurring"), F.sum("circ_org_otc").alias("one_time")
+    )
+    months = spans.select("*", F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("month"))
+    agg = months.groupBy("provider_id", "month").agg(
+        F.sum("circuits").alias("circuits"),
+        F.sum("recurring").cast("decimal(28,2)").alias("recurring"),
+        F.sum(F.when(F.col("month") == F.col("first"), F.col("one_time"))).cast("decimal(28,2)").alias("one_time"),
+    )
+    return _with_provider_name(agg, provider, "provider").select(
+        "provider_id", "month", "provider", "circuits", "recurring", "one_time"
+    )
 
 
 def monthly_charge(numbers_only: bool = True) -> Column:
-    """The monthly recurring charge as decimal(18,2), from a JSON number by default."""
-    return variant_decimal(custom_fields("custom_field_data").getField("circ_org_mrc"), numbers_only=numbers_only)
+    """The monthly charge in each row of ``with_custom_fields`` as decimal(18,2), from a JSON number by default."""
+    return variant_decimal(F.col("_custom").getField("circ_org_mrc"), numbers_only=numbers_only)
 
 
 def _with_provider_name(df: DataFrame, provider: DataFrame, name_col: str) -> DataFrame:
@@ -127,7 +169,7 @@ def provider_recurring_charges(circuit: DataFrame, provider: DataFrame, status:
     The grouping is partially aggregated before the shuffle, so a provider with a third of
     the circuits costs one combined row per task.
     """
-    charged = circuit.where(F.col("status") == status).select("provider_id", monthly_charge().alias("_mrc"))
+    charged = with_custom_fields(circuit.where(F.col("status") == status)).select("provider_id", monthly_charge().alias("_mrc"))
     agg = charged.groupBy("provider_id").agg(
         F.count("*").alias("circuits"),
         F.count("_mrc").alias("priced"),
@@ -163,7 +205,9 @@ def expiring_contract_charges(
     on_invalid: str = "error",
 ) -> DataFrame:
     """Monthly charges at stake in expiring contracts, per provider."""
-    exp = expiring_contracts(circuit, as_of, months, on_invalid).select("provider_id", monthly_charge().alias("_mrc"))
+    exp = expiring_contracts(with_custom_fields(circuit), as_of, months, on_invalid).select(
+        "provider_id", monthly_charge().alias("_mrc")
+    )
     agg = exp.groupBy("provider_id").agg(
         F.count("*").alias("contracts"),
         F.count("_mrc").alias("priced"),

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reglink.functions.json import contact_columns, with_contact
-from reglink.operators import contracts, coverage, duplicates, ingest, integrity, lookups, maintenance, matching, quality
+from reglink.operators import contracts, coverage, duplicates, history, ingest, integrity, lookups, maintenance, matching
+from reglink.operators import merging, quality, spelling
 from reglink.sources.schemas import SCHEMAS, USERS_SCHEMA
 from reglink.sources.snapshots import SnapshotTable
 from reglink.sources.tables import Tables
@@ -33,6 +34,8 @@ from reglink.streaming.jobs import (
 AS_OF = _dt.date(2025, 3, 22)
 # Time stamped on rows written by maintenance runs.
 RUN_TS = _dt.datetime(2026, 1, 1, tzinfo=_dt.timezone.utc)
+# Times of successive link maintenance runs: one at the start of each year.
+YEARLY_RUNS = tuple(_dt.datetime(year, 1, 1, tzinfo=_dt.timezone.utc) for year in range(2024, 2028))
 # Creation time given to users added by a bulk append.
 NEW_USER_CREATED_AT = _dt.datetime(2026, 1, 1, tzinfo=_dt.timezone.utc)
 # The user promoted by the superuser grant, and the user fetched by the lookup.
@@ -153,9 +156,57 @@ def house_number_near_misses(spark: SparkSession, root: str) -> DataFrame:
     return matching.house_number_near_misses(t.subscription, t.link, register)
 
 
+def misspelt_street_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Entrances within two edits of the typed street, for running subscriptions without a match."""
+    t = Tables(spark, root)
+    register = matching.register_keys(t.entrance, t.building, t.street, carry=("name",))
+    return spelling.misspelt_street_candidates(t.subscription, t.link, register)
+
+
+def link_history(spark: SparkSession, root: str) -> DataFrame:
+    """The entrance each subscription's address met over time, from its row and all its changes."""
+    t = Tables(spark, root)
+    return history.link_history(t.subscription, t.subscription_change, _register(t))
+
+
 # Link table maintenance
 
 
+def link_maintenance_runs(
+    spark: SparkSession, root: str, runs: tuple[_dt.datetime, ...] = YEARLY_RUNS
+) -> DataFrame:
+    """Apply the change feed and refresh the links once per time in ``runs``, each from the last result.
+
+    A run takes the changes received before its time that no earlier run took; the last one
+    takes all that remain. The folded register is stored once and read by every run.
+    """
+    t = Tables(spark, root)
+    folder = work_dir(spark, "link_maintenance_runs")
+    register = _stored_addresses(spark, t, "link_maintenance_runs")
+    subscriptions, links = SnapshotTable(spark, f"{folder}/subscription"), SnapshotTable(spark, f"{folder}/link")
+    subscription, link = t.subscription, t.link
+    received = F.col("received_at")
+    for i, run_ts in enumerate(runs):
+        due = F.lit(True) if i == 0 else received >= F.lit(runs[i - 1])
+        if i < len(runs) - 1:
+            due = due & (received < F.lit(run_ts))
+        subscriptions.write(maintenance.apply_subscription_changes(subscription, t.subscription_change.where(due)))
+        subscription = subscriptions.read(SCHEMAS["subscription"])
+        links.write(maintenance.upsert_matches(link, matching.match_strict(subscription, register), run_ts=run_ts))
+        link = links.read(SCHEMAS["link"])
+    return link
+
+
+def entrance_merge_map(spark: SparkSession, root: str) -> DataFrame:
+    """Which entrances are one address and which of them is kept; stored beside the links moved by it."""
+    t = Tables(spark, root)
+    folder = work_dir(spark, "entrance_merge_map")
+    merges = SnapshotTable(spark, f"{folder}/entrance_merge_map")
+    merges.write(merging.entrance_merge_map(_register(t)))
+    SnapshotTable(spark, f"{folder}/link").write(merging.move_links(t.link, merges.read(), RUN_TS))
+    return merges.read()
+
+
 def strict_match_refresh(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Upsert the strict match of every subscription into the link table.
 
@@ -496,6 +547,12 @@ def expiring_contract_charges(spark: SparkSession, root: str) -> DataFrame:
     return contracts.expiring_contract_charges(t.circuit, t.provider, AS_OF, on_invalid="null")
 
 
+def contract_cost_schedule(spark: SparkSession, root: str) -> DataFrame:
+    """Circuit charges per provider and calendar month, from service start to contract end."""
+    t = Tables(spark, root)
+    return contracts.contract_cost_schedule(t.circuit, t.provider)
+
+
 # Integrity, ids and users
 
 
