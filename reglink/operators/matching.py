@@ -174,8 +174,9 @@ def match_relaxed(subscription: DataFrame, link: DataFrame, register: DataFrame)
 def register_by_address(register: DataFrame) -> DataFrame:
     """One row per address key: entrance count, smallest and largest id, and its towns.
 
-    ``towns`` holds one ``(lo, location)`` pair per distinct locality key at the address,
-    ``lo`` being the smallest entrance id with that locality. Its length is bounded by the
+    ``towns`` holds one ``(lo, pattern)`` pair per distinct locality key at the address,
+    ``lo`` being the smallest entrance id with that locality and ``pattern`` the finished
+    ``LIKE`` pattern a typed town must meet. Its length is bounded by the
     number of distinct localities at one address, not by the number of entrances there.
     Both aggregations are partial, so a hot address shrinks map-side before any shuffle.
 
@@ -194,7 +195,7 @@ def register_by_address(register: DataFrame) -> DataFrame:
         F.sum("n").alias("n"),
         F.min("lo").alias("lo"),
         F.max("hi").alias("hi"),
-        F.collect_list(F.struct("lo", "location")).alias("towns"),
+        F.collect_list(F.struct("lo", like_contains_pattern(F.col("location")).alias("pattern"))).alias("towns"),
     ).select("_address.*", "n", "lo", "hi", "towns")
 
 
@@ -223,7 +224,7 @@ def address_candidates(keys: DataFrame, register: DataFrame) -> DataFrame:
     locality = F.col("k.locality")
 
     def town_ok(t: Column) -> Column:
-        return F.coalesce(F.like(locality, like_contains_pattern(t["location"])), F.lit(False))
+        return F.coalesce(F.like(locality, t["pattern"]), F.lit(False))
 
     strict = F.array_min(F.transform(F.filter(F.col("r.towns"), town_ok), lambda t: t["lo"]))
     return joined.select(
@@ -351,8 +352,7 @@ def unmatched_by_reason(subscription: DataFrame, link: DataFrame, register: Data
     linked = link.select(F.col("subscription_id").alias("id"), F.col("egaid").alias("_link_egaid"))
     unresolved = running.join(linked, "id", "left").where(F.col("_link_egaid").isNull())
     c = F.col("_contact")
-    keyed = with_contact(unresolved.select("id", "contact")).select(
-        "id",
+    keyed = _emit_once(with_contact(unresolved.select("id", "contact")), "id", [
         F.col("contact").isNull().alias("_no_contact"),
         (F.col("contact").isNotNull() & c.isNull()).alias("_malformed"),
         (c.street.isNull() | c.streetNumber.isNull() | c.zip.isNull()).alias("_missing"),
@@ -360,7 +360,7 @@ def unmatched_by_reason(subscription: DataFrame, link: DataFrame, register: Data
         text_key(c.city).alias("locality"),
         house_key(c.streetNumber).alias("house_number"),
         zip_key(c.zip).alias("postal_code"),
-    )
+    ])
     cands = address_candidates(keyed, register)
     reason = (
         F.when(F.col("_no_contact"), "no_contact")

@@ -54,10 +54,10 @@ def _stored_addresses(spark: SparkSession, t: Tables, job: str) -> DataFrame:
     return store.read()
 
 
-def _stored_register(spark: SparkSession, t: Tables, folder: str) -> DataFrame:
-    """Build the register keys once and store them for the matchers that reuse them."""
+def _stored_register(spark: SparkSession, t: Tables, folder: str, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Build the register keys once and store them for jobs that read them more than once."""
     store = SnapshotTable(spark, f"{folder}/register_keys")
-    store.write(_register(t))
+    store.write(matching.register_keys(t.entrance, t.building, t.street, carry=carry))
     return store.read()
 
 
@@ -125,7 +125,7 @@ def strict_relaxed_disagreements(spark: SparkSession, root: str) -> DataFrame:
 def candidate_review(spark: SparkSession, root: str) -> DataFrame:
     """Relaxed candidate pairs with typed town and register locality, for manual review."""
     t = Tables(spark, root)
-    register = matching.register_keys(t.entrance, t.building, t.street, carry=("locality",))
+    register = _stored_register(spark, t, work_dir(spark, "candidate_review"), carry=("locality",))
     return matching.candidate_review(t.subscription, t.link, register)
 
 
@@ -152,14 +152,14 @@ def locality_pattern_hazards(spark: SparkSession, root: str) -> DataFrame:
 def house_number_near_misses(spark: SparkSession, root: str) -> DataFrame:
     """Pending subscriptions without candidates that meet entrances when house-number spaces are ignored."""
     t = Tables(spark, root)
-    register = matching.register_keys(t.entrance, t.building, t.street, carry=("house_number",))
+    register = _stored_register(spark, t, work_dir(spark, "house_number_near_misses"), carry=("house_number",))
     return matching.house_number_near_misses(t.subscription, t.link, register)
 
 
 def misspelt_street_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Entrances within two edits of the typed street, for running subscriptions without a match."""
     t = Tables(spark, root)
-    register = matching.register_keys(t.entrance, t.building, t.street, carry=("name",))
+    register = _stored_register(spark, t, work_dir(spark, "misspelt_street_candidates"), carry=("name",))
     return spelling.misspelt_street_candidates(t.subscription, t.link, register)
 
 

@@ -33,6 +33,7 @@ class SnapshotTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: list[Snapshot] = []
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
@@ -79,7 +80,19 @@ class SnapshotTable:
         name = f"v{version:08d}" + (f"_b{batch_id}" if batch_id is not None else "")
         path = f"{self.root}/{name}"
         df.write.mode("errorifexists").parquet(path)
-        return Snapshot(version, batch_id, path)
+        self._written.append(Snapshot(version, batch_id, path))
+        return self._written[-1]
+
+    def keep_last(self, count: int) -> None:
+        """Remove the snapshots that this object wrote, but for its last ``count``.
+
+        Snapshots that were there before, or that another writer left, always stay.
+        """
+        if count < 1:
+            raise ValueError("at least the latest snapshot must stay")
+        _, fs = self._fs()
+        while len(self._written) > count:
+            fs.delete(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._written.pop(0).path), True)
 
     def create_empty(self, schema: T.StructType) -> Snapshot:
         """Create the table with an explicit schema and no rows."""

@@ -13,7 +13,8 @@ grows with the table; a table format with merge support would rewrite only touch
 Both streams at least neither shuffle nor join the whole table per batch when the
 batch is small: its ids fit under the broadcast threshold and it holds at most a tenth as
 many rows as the table. Only the stored rows of those ids are then compared and merged;
-the rest pass straight through to the new snapshot.
+the rest pass straight through to the new snapshot. The batch and its matches are held
+until the snapshot is written, so each contact is matched once.
 """
 
 from __future__ import annotations
@@ -64,11 +65,13 @@ def start_subscription_stream(
     store_root: str,
     checkpoint: str,
     trigger: dict | None = None,
+    keep_snapshots: int = 2,
 ) -> StreamingQuery:
     """Keep a subscription table current from a streaming change feed.
 
     ``subscription`` seeds the table when ``store_root`` holds no snapshot yet. Read the
-    current table with :func:`read_subscription_state`.
+    current table with :func:`read_subscription_state`. Of the snapshots that this run writes,
+    the last ``keep_snapshots`` stay; with two, a reader of the last one can still finish.
     """
     spark = changes.sparkSession
     store = SnapshotTable(spark, store_root)
@@ -80,12 +83,15 @@ def start_subscription_stream(
         if done is not None and batch_id <= done:
             return
         state = store.read()
+        batch = batch.persist()
         if _small_batch(batch, state):
             touched, untouched = rows_of_ids(state, batch, "id", True)
             merged = untouched.unionByName(apply_subscription_changes(touched, batch, track_receipt=True))
         else:
             merged = apply_subscription_changes(state, batch, track_receipt=True)
         store.write(merged, batch_id=batch_id)
+        batch.unpersist()
+        store.keep_last(keep_snapshots)
 
     writer = changes.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
@@ -104,13 +110,15 @@ def start_match_stream(
     store_root: str,
     checkpoint: str,
     trigger: dict | None = None,
+    keep_snapshots: int = 2,
 ) -> StreamingQuery:
     """Keep the link table current by strictly matching each changed contact.
 
     ``register`` should be a stored ``register_by_address`` table, so that no batch rebuilds it.
     For each id, the latest change by ``changed_at`` then ``received_at`` decides; a change
     not newer than the one already applied is ignored. A changed ``egaid`` is written with
-    the time the batch was applied; an equal one keeps the stored row.
+    the time the batch was applied; an equal one keeps the stored row. ``keep_snapshots`` is
+    as in :func:`start_subscription_stream`.
     """
     spark = changes.sparkSession
     store = SnapshotTable(spark, store_root)
@@ -124,6 +132,7 @@ def start_match_stream(
         if done is not None and batch_id <= done:
             return
         state = store.read()
+        batch = batch.persist()
         small = _small_batch(batch, state)
         latest = latest_changes(batch)
         ids = latest.select(F.col("id").alias("subscription_id"))
@@ -148,13 +157,16 @@ def start_match_stream(
                 F.col("received_at").alias("_received_at"),
             ),
             "subscription_id",
-        )
+        ).persist()
         merged = upsert_few(state, stamped, small, run_ts=F.current_timestamp(), extra=APPLIED + ORIGINAL)
         back = F.coalesce(F.col("_orig_present"), F.lit(False)) & F.col("egaid").eqNullSafe(F.col("_orig_egaid"))
         merged = merged.withColumn(
             "updated_at", F.when(back, F.col("_orig_updated_at")).otherwise(F.col("updated_at"))
         )
         store.write(merged, batch_id=batch_id)
+        stamped.unpersist()
+        batch.unpersist()
+        store.keep_last(keep_snapshots)
 
     writer = changes.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))

@@ -8,6 +8,7 @@ import pytest
 
 from reglink.functions.json import expand_json_fields
 from reglink.plans import jobs
+from reglink.sources.snapshots import SnapshotTable
 from reglink.sources.tables import Tables
 
 TABLES = ("subscription", "subscription_change", "link", "entrance", "building", "street")
@@ -54,3 +55,15 @@ def test_only_numbers_and_numeric_strings_become_decimals(spark):
     df = spark.createDataFrame([('{"a":true}',), ('{"a":"1.5"}',), ('{"a":2}',), ('{"a":[1]}',)], "j string")
     got = [r[0] for r in expand_json_fields(df, "j", {"a": "decimal(18,2)"}).collect()]
     assert [None if v is None else float(v) for v in got] == [None, 1.5, 2.0, None]
+
+
+def test_old_snapshots_of_the_same_writer_go(spark, scratch_dir):
+    SnapshotTable(spark, scratch_dir).write(spark.range(1))
+    store = SnapshotTable(spark, scratch_dir)
+    for n in range(2, 6):
+        store.write(spark.range(n))
+        store.keep_last(2)
+    assert [s.version for s in store.snapshots()] == [1, 4, 5]
+    assert store.read().count() == 5
+    with pytest.raises(ValueError):
+        store.keep_last(0)
