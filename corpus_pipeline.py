@@ -28,10 +28,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group. Documents without an id stay."""
+    """The document with the smallest id of each group.
+
+    A row that repeats another's id and text goes, or the next stage would find its whole text
+    twice and cut both. Documents without an id stay, unless their text is equal.
+    """
     checkpoint_root(spark)
     groups = simhash.near_duplicates(docs, shingle=4, max_bits=4)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    copies = groups.where("doc_id <> component_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
