@@ -90,6 +90,23 @@ def test_licences(spark):
     assert sorted((r.doc_id, r.paragraph, r.family) for r in found.collect()) == [(100, 1, "MIT"), (100, 3, "Apache")]
 
 
+def test_every_licence_line_has_a_family_or_is_unknown(spark):
+    lines = {
+        "This work is licensed under the GNU General Public License, version 3.": "GPL",
+        "All rights reserved.": "proprietary",
+        "Copyright (c) 2019 Foo. All rights reserved.": "proprietary",
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC",
+        "Released under the MIT License.": "MIT",
+        "Licensed under the Apache License, Version 2.0.": "Apache",
+        "Licensed under the Eclipse Public License 2.0.": "unknown",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications": "unknown",
+    }
+    rows = [(i, f"on day {i} the rights of the shop and its license were read to all") for i in range(40)]
+    docs = spark.createDataFrame([*rows, (100, "\n".join(lines))], DOCS)
+    found = licences.licence_notices(docs, licences.train(docs)).collect()
+    assert {(r.doc_id, r.text): r.family for r in found} == {(100, text): family for text, family in lines.items()}
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
