@@ -2,9 +2,10 @@
 
 Texts are reduced to templates: numbers, units after a number, and names inside a sentence
 become typed placeholders. Windows of template words are hashed and joined with the windows
-of the benchmark. For each aligned passage, the placeholders' values are then compared: a
-re-used question may have other values, but each old value must stand for one new value
-throughout, and the other way round.
+of the benchmark. In each matched window, the placeholders' values are then compared: a re-used
+question may have other values, but within a window each old value must stand for one new value.
+Values that contradict each other discredit only the windows that hold them, and never a longer
+run that equals the item. A number with a unit is another value than the same number without.
 
 Everything runs as built-in DataFrame expressions. A fixed table of window hashes lets each
 document pass on only windows that may match, so the corpus itself is never shuffled.
@@ -51,7 +52,7 @@ def windows(words: Column, size: int) -> Column:
 
 
 def benchmark_windows(benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
-    """Hashed windows of each item: ``item_id, item_at, size, hash, item_words, n_windows``.
+    """Hashed windows of each item, with their words and ``n_windows``, the number of all.
 
     Items shorter than ``size`` words form one window. Those under ``LEAST_WORDS`` words, null
     and empty ones are left out, as are windows that hold hardly more than placeholders.
@@ -63,12 +64,16 @@ def benchmark_windows(benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
     every = F.when(short, F.array(F.struct(
         F.lit(0).alias("at"), F.size("template").alias("size"), F.xxhash64("template").alias("hash")
     ))).otherwise(windows(F.col("template"), size))
-    found = items.select("item_id", "template", "words", F.size(every).alias("n_windows"), F.explode(every).alias("w"))
-    part = F.slice("template", F.col("w.at") + 1, F.col("w.size"))
-    plain = F.size(F.filter(part, lambda w: ~w.isin(NUMBER, UNIT, NAME)))
-    return found.where(plain >= LEAST_WORDS).select(
-        "item_id", F.col("w.at").alias("item_at"), "w.size", "w.hash", part.alias("template"),
-        F.slice("words", F.col("w.at") + 1, F.col("w.size")).alias("item_words"), "n_windows",
+    part = lambda column, w: F.slice(column, w["at"] + 1, w["size"])
+    plain = lambda w: F.size(F.filter(part("template", w), lambda word: ~word.isin(NUMBER, UNIT, NAME)))
+    measured = lambda i: (F.get("template", i) == NUMBER) & (F.get("template", i + 1) == UNIT)
+    values = F.transform("words", lambda word, i: F.when(measured(i), F.concat_ws(" ", word, F.get("words", i + 1))).otherwise(word))
+    usable = items.select("item_id", "template", "words", values.alias("values"), F.filter(every, lambda w: plain(w) >= LEAST_WORDS).alias("usable"))
+    found = usable.select("item_id", "template", "words", "values", F.size("usable").alias("n_windows"), F.explode("usable").alias("w"))
+    w = F.col("w")
+    return found.select(
+        "item_id", F.col("w.at").alias("item_at"), "w.size", "w.hash", part("template", w).alias("template"),
+        part("words", w).alias("item_words"), part("values", w).alias("item_values"), "n_windows",
     )
 
 
@@ -76,9 +81,10 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, size: int = WIN
     """Benchmark passages in documents, one row for each document, item and place.
 
     Columns: ``doc_id``, ``item_id``, ``first_word`` (where the item would start in the
-    document, by words), ``matched_windows``, ``coverage`` (share of the item's windows) and
-    ``changed_slots`` (placeholder values that differ from the item's). Null and empty texts
-    match nothing. Repeated documents and items give one row each time they differ in id.
+    document, by words), ``matched_windows``, ``unchanged_windows`` (those that equal the item's
+    words), ``coverage`` (share of the item's windows that can match) and ``changed_slots``
+    (placeholder values that differ from the item's). Null and empty texts match nothing.
+    Repeated documents and items give one row each time they differ in id.
     """
     known = benchmark_windows(benchmark, size).checkpoint()
     slots = known.select(F.pmod("hash", F.lit(SLOTS)).cast("int").alias("slot"), "size").distinct().collect()
@@ -93,21 +99,37 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, size: int = WIN
     maybe = F.filter(F.concat(*[windows(F.col("template"), n) for n in sizes]), may_match)
     with_words = F.transform(maybe, lambda w: F.struct(w["at"].alias("at"), w["hash"].alias("hash"), F.slice("words", w["at"] + 1, w["size"]).alias("doc_words")))
     candidates = split.select("doc_id", F.explode(with_words).alias("w")).select("doc_id", "w.*")
-    pairs = F.filter(
-        F.arrays_zip("template", "item_words", "doc_words"), lambda s: s["template"].isin(NUMBER, UNIT, NAME)
+    slots = F.filter(
+        F.transform(
+            F.arrays_zip("template", "item_words", "item_values", "doc_words"),
+            lambda s, i: F.struct(
+                (F.col("item_at") + i).alias("at"), s["template"].alias("kind"), s["item_values"].alias("old"),
+                s["doc_words"].alias("new"), (s["item_words"] != s["doc_words"]).alias("changed"),
+            ),
+        ),
+        lambda s: s["kind"].isin(NUMBER, UNIT, NAME),
     )
-    values = F.transform(pairs, lambda s: F.struct(s["item_words"].alias("old"), s["doc_words"].alias("new")))
-    slots_of = F.array_distinct(F.flatten(F.collect_set("slots")))
+    contradicted = F.filter("slots", lambda s: F.exists("slots", lambda o: (o["old"] == s["old"]) & (o["new"] != s["new"])))
+    same = F.lower(F.array_join("item_words", " ")) == F.lower(F.array_join("doc_words", " "))
+    window = F.struct("item_at", "same", "slots")
     passages = (
         candidates.join(known, "hash")
-        .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("first_word"), "item_at", "n_windows", values.alias("slots"))
+        .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("first_word"), "item_at", "n_windows", same.alias("same"), slots.alias("slots"))
+        .withColumn("contradicted", contradicted["at"])
         .groupBy("doc_id", "item_id", "first_word")
-        .agg(F.countDistinct("item_at").alias("matched_windows"), F.first("n_windows").alias("n_windows"), slots_of.alias("slots"))
+        .agg(
+            F.first("n_windows").alias("n_windows"), F.collect_set(window).alias("windows"),
+            F.array_distinct(F.flatten(F.collect_set("contradicted"))).alias("contradicted"),
+        )
+        .withColumn("same_at", F.filter("windows", lambda w: w["same"])["item_at"])
     )
-    distinct = lambda name: F.size(F.array_distinct(F.transform("slots", lambda s: s[name])))
-    consistent = (distinct("old") == F.size("slots")) & (distinct("new") == F.size("slots"))
-    return passages.where(consistent).select(
-        "doc_id", "item_id", "first_word", "matched_windows",
-        (F.col("matched_windows") / F.col("n_windows")).alias("coverage"),
-        F.size(F.filter("slots", lambda s: s["old"] != s["new"])).alias("changed_slots"),
+    in_run = lambda w: w["same"] & (F.array_contains("same_at", w["item_at"] - 1) | F.array_contains("same_at", w["item_at"] + 1))
+    sound = F.filter("windows", lambda w: ~F.arrays_overlap(w["slots"]["at"], "contradicted") | in_run(w))
+    places = lambda windows: F.size(F.array_distinct(windows["item_at"]))
+    changed = F.filter(F.flatten(F.col("sound")["slots"]), lambda s: s["changed"])
+    return passages.withColumn("sound", sound).where(F.size("sound") > 0).select(
+        "doc_id", "item_id", "first_word", places(F.col("sound")).alias("matched_windows"),
+        places(F.filter("sound", lambda w: w["same"])).alias("unchanged_windows"),
+        (places(F.col("sound")) / F.col("n_windows")).alias("coverage"),
+        F.size(F.array_distinct(F.transform(changed, lambda s: F.struct(s["old"], s["new"])))).alias("changed_slots"),
     )

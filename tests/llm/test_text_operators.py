@@ -76,6 +76,22 @@ def test_decontamination_wants_consistent_slots(spark):
     assert decontamination.contaminated_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def test_contradicting_slots_do_not_hide_a_passage(spark):
+    items = {
+        1: "a boy buys 5 apples at the market and then pays 5 dollars for all of them",
+        2: "put 3 plates and 6 cups on the table before all the guests arrive",
+        3: "take 2 eggs and mix them with flour until the dough is smooth then add 2 more and bake it slowly",
+    }
+    copies = {
+        1: items[1].replace("5 apples", "3 apples").replace("5 dollars", "7 dollars"),
+        2: items[2].replace("3", "4").replace("6", "4"),
+        3: items[3].replace("2", "9", 1),
+    }
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    found = decontamination.contaminated_passages(spark.createDataFrame(list(copies.items()), DOCS), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.changed_slots, r.coverage) for r in found} == {(1, 1, 2, 1.0), (2, 2, 2, 1.0), (3, 3, 1, 1.0)}
+
+
 def test_decontamination_plan_is_native(spark):
     docs = spark.createDataFrame([(1, ITEM)], DOCS)
     plan = decontamination.contaminated_passages(docs, docs.withColumnRenamed("doc_id", "item_id"))
