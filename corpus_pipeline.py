@@ -19,6 +19,9 @@ from reglink.llm.columns import stored
 from reglink.sources.tables import read_table
 from reglink.sources.workdir import checkpoint_root
 
+#: So many matched windows show that part of a benchmark item was re-used with other values.
+LEAST_WINDOWS = 8
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with a toxicity under one half."""
@@ -48,11 +51,17 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no passage of a benchmark item."""
+    """Documents that hold no benchmark item, nor an unchanged passage of one.
+
+    With other numbers or names, a single window may be a common phrase. It takes half of an
+    item's windows, or ``LEAST_WINDOWS`` of a long one, to tell that the item was re-used.
+    """
     checkpoint_root(spark)
     keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
     found = decontamination.contaminated_passages(
         keyed.select(F.col("row_key").alias("doc_id"), "text"), read_table(spark, folder, "benchmark")
+    ).where(
+        (F.col("unchanged_windows") > 0) | (F.col("coverage") >= 0.5) | (F.col("matched_windows") >= LEAST_WINDOWS)
     ).select(F.col("doc_id").alias("row_key")).distinct()
     return keyed.join(found, "row_key", "left_anti").select(docs.columns)
 
