@@ -4,9 +4,8 @@ Records are built by DataFrame expressions and written by Spark's text sink, so
 lie in any store that Spark writes to. A page whose payload is stored under a smaller page id
 becomes a revisit record, which names the stored record and keeps size and digest.
 
-The reader checks every record. When one fails, it searches for the next version line, or in
-compressed archives for the next gzip member, goes on from there and reports the bytes it
-left out as a gap.
+The reader checks every record. When one fails, it searches for the next version line or gzip
+member, whichever comes first, goes on from there and reports the bytes it left out as a gap.
 """
 
 from __future__ import annotations
@@ -102,6 +101,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 TYPES = [{"bigint": pa.int64(), "string": pa.string(), "binary": pa.binary()}[c.split()[1]] for c in RECORD.split(", ")]
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _MEMBER = b"\x1f\x8b\x08"
+#: Where reading can go on after damage.
+_START = re.compile(_VERSION.pattern + b"|" + re.escape(_MEMBER))
 
 
 def _gap(begin: int, end: int, why: str) -> tuple:
@@ -110,26 +111,36 @@ def _gap(begin: int, end: int, why: str) -> tuple:
 
 def salvage(data: bytes) -> Iterator[tuple]:
     """Rows of ``COLUMNS`` for an archive's records, and for the gaps between those that pass."""
-    if not data.startswith(_MEMBER[:2]):
-        yield from _records(data)
-        return
     at = 0
     while at < len(data):
-        member = zlib.decompressobj(31)
-        try:
-            text = member.decompress(data[at:]) if data.startswith(_MEMBER, at) else None
-        except zlib.error:
-            text = None
-        if text is not None and member.eof:
-            size = len(data) - at - len(member.unused_data)
-            for row in _records(text):
-                yield (at, size, *row[2:])
-            at += size
+        row = _member(data, at) if data.startswith(_MEMBER, at) else _record(data, at)
+        if isinstance(row, str):
+            after = _START.search(data, at + 1)
+            end = after.start() if after else len(data)
+            yield _gap(at, end, row)
+            at = end
+        elif isinstance(row, tuple):
+            yield row
+            at += row[1]
         else:
-            after = data.find(_MEMBER, at + 1)
-            after = len(data) if after < 0 else after
-            yield _gap(at, after, "damaged gzip member")
-            at = after
+            yield from row
+            at += row[0][1]
+
+
+def _member(data: bytes, at: int) -> list[tuple] | str:
+    """Rows of the gzip member that starts at ``at``, or why there are none."""
+    member = zlib.decompressobj(31)
+    try:
+        text = member.decompress(data[at:])
+    except zlib.error:
+        return "damaged gzip member"
+    if not member.eof:
+        return "damaged gzip member"
+    # A compressed payload inside a damaged plain record is a member too, but holds no record.
+    if not _VERSION.search(text):
+        return "gzip member without a record"
+    size = len(data) - at - len(member.unused_data)
+    return [(at, size, *row[2:]) for row in _records(text)]
 
 
 def _records(data: bytes) -> Iterator[tuple]:

@@ -164,3 +164,13 @@ def test_damaged_archives_are_salvaged():
     assert [r[4] for r in rows if r[2] is None] == [1, 3]
     assert sum(r[1] for r in rows) == sum(map(len, members))
     assert list(warc.salvage(b"")) == []
+
+
+def test_a_damaged_start_does_not_hide_later_records():
+    # Archives with bytes damaged on purpose.
+    plain = [record(i, b"page %d" % i) for i in range(4)]
+    packed = [gzip.compress(x) for x in plain]
+    for parts in ([b"\x00\x00" + packed[0][2:], *packed[1:]], [b"XX" + plain[0][2:], packed[1], plain[2], packed[3]]):
+        rows = list(warc.salvage(b"".join(parts)))
+        assert [r[4] for r in rows if r[2] is None] == [1, 2, 3]
+        assert sum(r[1] for r in rows) == sum(map(len, parts))
