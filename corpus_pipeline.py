@@ -33,13 +33,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group.
 
-    A row that repeats another's id and text goes, or the next stage would find its whole text
-    twice and cut both. Documents without an id stay, unless their text is equal.
+    Rows are told apart by id and text, so another text under the id of a copy stays. Of rows
+    with equal id and text one stays, or the next stage would find the text twice and cut both.
+    Documents without an id come after all others of their group.
     """
     checkpoint_root(spark)
-    groups = simhash.near_duplicates(docs, shingle=4, max_bits=4)
-    copies = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("doc_id", "text").alias("row"))
+    keyed = docs.withColumn("row_key", key)
+    groups = simhash.near_duplicates(keyed, doc_id="row_key", shingle=4, max_bits=4)
+    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("row_key"))
+    return keyed.join(copies, "row_key", "left_anti").dropDuplicates(["row_key"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
