@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reglink.llm import byte_bpe, decontamination, html_text, licences, repeats, simhash, top_k, toxicity, warc
+from reglink.llm import byte_bpe, decontamination, html_text, licences, repeats, simhash, top_k, toxicity
+from reglink.llm import vocabulary, warc
 from reglink.sources.tables import read_table
 from reglink.sources.workdir import checkpoint_root, work_dir
 
@@ -85,3 +86,9 @@ def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
     checkpoint_root(spark)
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return licences.licence_notices(docs, licences.train(docs))
+
+
+def source_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's words depart from the other sources of its language, and by which words."""
+    checkpoint_root(spark)
+    return vocabulary.source_divergence(read_table(spark, folder, "documents"))
