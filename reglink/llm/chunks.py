@@ -117,14 +117,19 @@ def chunk_sets(texts: list[str | None]) -> list[bytes]:
     return [_distinct(entries[a:b]).astype(">u8").tobytes() for a, b in zip([0, *edges], edges, strict=False)]
 
 
-def with_fingerprints(docs: DataFrame, texts: Mapping[str, str]) -> DataFrame:
+def with_fingerprints(
+    docs: DataFrame, texts: Mapping[str, str], alike: Mapping[str, tuple[str, str]] | None = None
+) -> DataFrame:
     """Add the fingerprint of each whole text; ``texts`` maps columns to the names of their fingerprints.
 
+    ``alike`` names further columns, each with the two new fingerprints whose likeness it gets.
     Null and empty texts have an empty fingerprint. Columns whose names clash with the new ones
     are replaced.
     """
-    kept = without(docs, [*texts.values()])
-    schema = StructType([*kept.schema.fields, *(StructField(name, BinaryType()) for name in texts.values())])
+    alike = dict(alike or {})
+    kept = without(docs, [*texts.values(), *alike])
+    added = [StructField(name, BinaryType()) for name in texts.values()] + [StructField(name, DoubleType()) for name in alike]
+    schema = StructType([*kept.schema.fields, *added])
     places = [kept.columns.index(c) for c in texts]
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,8 +138,10 @@ def with_fingerprints(docs: DataFrame, texts: Mapping[str, str]) -> DataFrame:
             lengths = np.sum([_lengths(batch.column(i)) for i in places], axis=0)
             for a, b in slices([range(n) for n in lengths], SLICE):
                 part = batch.slice(a, b - a)
-                found = [pa.array(chunk_sets(part.column(i).to_pylist()), pa.binary()) for i in places]
-                yield pa.RecordBatch.from_arrays([*part.columns, *found], names=schema.names)
+                found = {name: chunk_sets(part.column(i).to_pylist()) for name, i in zip(texts.values(), places, strict=True)}
+                near = [[likeness(*both) for both in zip(found[x], found[y], strict=True)] for x, y in alike.values()]
+                columns = [pa.array(c, pa.binary()) for c in found.values()] + [pa.array(c, pa.float64()) for c in near]
+                yield pa.RecordBatch.from_arrays([*part.columns, *columns], names=schema.names)
 
     return kept.mapInArrow(mark, schema)
 
