@@ -8,6 +8,8 @@ distinct keys take part, so a crowded address is compared once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ def _part(text: Column, length: Column, part: int, shift: int = 0) -> Column:
     )
 
 
-def close_streets(typed: DataFrame, known: DataFrame) -> DataFrame:
+def close_streets(typed: DataFrame, known: DataFrame, place: Sequence[str] = PLACE) -> DataFrame:
     """Pairs of ``street_name`` (typed) and ``street_key`` (known) at one place, with their distance.
 
     The distance counts insertions, deletions and substitutions of one character.
@@ -41,15 +43,15 @@ def close_streets(typed: DataFrame, known: DataFrame) -> DataFrame:
     shifts = range(-MAX_EDITS, MAX_EDITS + 1)
     name, key = F.col("street_name"), F.col("street_key")
     pieces = [_part(name, F.length(name) + more, p, s) for more in shifts for p in parts for s in shifts]
-    left = typed.select(*PLACE, name).distinct().select(
+    left = typed.select(*place, name).distinct().select(
         "*", F.explode(F.array_distinct(F.array_compact(F.array(*pieces)))).alias("shared")
     )
-    right = known.select(*PLACE, key).distinct().select(
+    right = known.select(*place, key).distinct().select(
         "*", F.explode(F.array(*[_part(key, F.length(key), p) for p in parts])).alias("shared")
     )
     return (
-        left.join(right, [*PLACE, "shared"])
-        .select(*PLACE, "street_name", "street_key", F.levenshtein(name, key, MAX_EDITS).alias("distance"))
+        left.join(right, [*place, "shared"])
+        .select(*place, "street_name", "street_key", F.levenshtein(name, key, MAX_EDITS).alias("distance"))
         .where("distance >= 0")
         .distinct()
     )

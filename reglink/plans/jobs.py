@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reglink.functions.json import contact_columns, with_contact
 from reglink.operators import contracts, coverage, duplicates, history, ingest, integrity, lookups, maintenance, matching
-from reglink.operators import merging, quality, spelling
+from reglink.operators import linkage, merging, quality, spelling
 from reglink.sources.schemas import SCHEMAS, USERS_SCHEMA
 from reglink.sources.snapshots import SnapshotTable
 from reglink.sources.tables import Tables
@@ -163,6 +163,18 @@ def misspelt_street_candidates(spark: SparkSession, root: str) -> DataFrame:
     return spelling.misspelt_street_candidates(t.subscription, t.link, register)
 
 
+def link_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each candidate pair of subscription and entrance is a true match, estimated from all pairs."""
+    t = Tables(spark, root)
+    folder = work_dir(spark, "link_probabilities")
+    register = _stored_register(spark, t, folder)
+    keys, levels = SnapshotTable(spark, f"{folder}/subscription_keys"), SnapshotTable(spark, f"{folder}/street_levels")
+    keys.write(matching.subscription_keys(t.subscription))
+    levels.write(linkage.street_levels(keys.read(), register))
+    model = linkage.estimate(linkage.pattern_counts(keys.read(), register, levels.read()))
+    return linkage.link_probabilities(keys.read(), register, levels.read(), model)
+
+
 def link_history(spark: SparkSession, root: str) -> DataFrame:
     """The entrance each subscription's address met over time, from its row and all its changes."""
     t = Tables(spark, root)
