@@ -115,10 +115,11 @@ def expiry_report(
 
 def expand_custom_fields(circuit: DataFrame) -> DataFrame:
     """The six custom fields as typed columns behind the id: charges as decimals, the rest as dates."""
-    return with_custom_fields(circuit).select("id", *_typed_fields())
+    return with_custom_fields(circuit).select("id", *typed_custom_fields())
 
 
-def _typed_fields() -> list[Column]:
+def typed_custom_fields() -> list[Column]:
+    """The custom fields of each row of ``with_custom_fields`` under their keys: charges as decimals, the rest as dates."""
     cols = []
     for key, type_name in CUSTOM_FIELDS.items():
         raw = F.col("_custom").getField(key)
@@ -136,7 +137,7 @@ def contract_cost_schedule(circuit: DataFrame, provider: DataFrame) -> DataFrame
     spread do not grow with the number of circuits.
     """
     start, end = "circ_org_effective_rfs", EXPIRY_KEY
-    typed = with_custom_fields(circuit).select("provider_id", *_typed_fields()).where(F.col(start) <= F.col(end))
+    typed = with_custom_fields(circuit).select("provider_id", *typed_custom_fields()).where(F.col(start) <= F.col(end))
     spans = typed.groupBy(
         "provider_id", F.trunc(start, "month").alias("first"), F.trunc(end, "month").alias("last")
     ).agg(

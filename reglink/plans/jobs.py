@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from reglink.functions.json import contact_columns, with_contact
 from reglink.operators import contracts, coverage, duplicates, history, ingest, integrity, lookups, maintenance, matching
-from reglink.operators import linkage, merging, quality, spelling
+from reglink.operators import linkage, merging, overlaps, persons, quality, spelling
 from reglink.sources.schemas import SCHEMAS, USERS_SCHEMA
 from reglink.sources.snapshots import SnapshotTable
 from reglink.sources.tables import Tables
 from reglink.sources.workdir import work_dir
 from reglink.streaming.feeds import read_change_table
+from reglink.streaming import monitor
 from reglink.streaming.jobs import (
     read_link_state,
     read_subscription_state,
@@ -285,6 +286,17 @@ def subscription_stream_merge(spark: SparkSession, root: str, state: str | None
     return read_subscription_state(spark, f"{folder}/subscription")
 
 
+def late_change_monitor(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """How many changes arrive each day, how late and after newer ones, from the feed read as a stream.
+
+    With a ``state`` folder, a stopped or repeated run resumes after the last finished batch.
+    """
+    folder = state or work_dir(spark, "late_change_monitor")
+    q = monitor.start_late_change_monitor(read_change_table(spark, root), f"{folder}/ledger", f"{folder}/checkpoint")
+    q.awaitTermination()
+    return monitor.late_change_report(monitor.read_ledger(spark, f"{folder}/ledger"))
+
+
 # Coverage reports
 
 
@@ -407,6 +419,14 @@ def duplicate_entrance_listing(spark: SparkSession, root: str) -> DataFrame:
     return duplicates.duplicate_entrance_listing(Tables(spark, root).entrance)
 
 
+def similar_contacts(spark: SparkSession, root: str) -> DataFrame:
+    """Subscriptions that one person holds at one address, also under different spellings of the name."""
+    t = Tables(spark, root)
+    store = SnapshotTable(spark, f"{work_dir(spark, 'similar_contacts')}/named_contacts")
+    store.write(persons.named_contacts(t.subscription, _register(t)))
+    return persons.similar_contacts(store.read())
+
+
 def building_status_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Building ids listed more than once, with their distinct statuses."""
     return duplicates.building_status_conflicts(Tables(spark, root).building)
@@ -559,6 +579,12 @@ def expiring_contract_charges(spark: SparkSession, root: str) -> DataFrame:
     return contracts.expiring_contract_charges(t.circuit, t.provider, AS_OF, on_invalid="null")
 
 
+def overlapping_contracts(spark: SparkSession, root: str) -> DataFrame:
+    """Circuits whose term overlaps that of another one of the same provider at the same site."""
+    t = Tables(spark, root)
+    return overlaps.overlapping_contracts(t.circuit, t.termination)
+
+
 def contract_cost_schedule(spark: SparkSession, root: str) -> DataFrame:
     """Circuit charges per provider and calendar month, from service start to contract end."""
     t = Tables(spark, root)
