@@ -40,18 +40,8 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_json_object(c: Column | str) -> Column:
-    """True when the text is exactly one well-formed JSON object; False otherwise, NULL included.
-
-    Spark's JSON functions stop after the first value, so ``{"a":1} x`` or ``{"a":1}{"b":2}``
-    would pass one alone. The text is therefore also read as the only element of an array,
-    which finds a second value after a comma, and as the only field of an object, which finds
-    anything else that follows.
-    """
-    text = _col(c)
-    element = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    field = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    return F.coalesce(F.json_object_keys(text).isNotNull() & (element == 1) & field.isNotNull(), F.lit(False))
+# Spark also reads single-quoted text and NaN unless told otherwise.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_malformed"}
 
 
 def _struct_of(fields: Mapping[str, T.DataType]) -> T.StructType:
@@ -59,9 +49,23 @@ def _struct_of(fields: Mapping[str, T.DataType]) -> T.StructType:
 
 
 def parse_json_object(c: Column | str, schema: T.StructType) -> Column:
-    """Parse JSON object text into ``schema``; text that is not an object gives NULL."""
+    """Parse JSON object text into ``schema``; text that is not exactly one well-formed object gives NULL.
+
+    Spark's JSON functions stop after the first value, so ``{"a":1} x`` or ``{"a":1}{"b":2}`` would
+    pass alone. The text is therefore parsed as the only field of an object, which finds anything
+    that follows, and must be one element when put into an array, which finds a second value after
+    a comma.
+    """
     text = _col(c)
-    return F.when(is_json_object(text), F.from_json(text, schema))
+    wrapped = _struct_of({"value": schema, "_malformed": T.StringType()})
+    parsed = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), wrapped, _STRICT)
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.when(alone & parsed["_malformed"].isNull(), parsed["value"])
+
+
+def is_json_object(c: Column | str) -> Column:
+    """True when the text is exactly one well-formed JSON object; False otherwise, NULL included."""
+    return parse_json_object(c, _struct_of({"value": T.StringType()})).isNotNull()
 
 
 def contact_fields(c: Column | str = "contact") -> Column:

@@ -201,8 +201,7 @@ def link_maintenance_runs(
     received = F.col("received_at")
     for i, run_ts in enumerate(runs):
         due = F.lit(True) if i == 0 else received >= F.lit(runs[i - 1])
-        if i < len(runs) - 1:
-            due = due & (received < F.lit(run_ts))
+        due = due & (received < F.lit(run_ts)) if i < len(runs) - 1 else due | received.isNull()
         subscriptions.write(maintenance.apply_subscription_changes(subscription, t.subscription_change.where(due)))
         subscription = subscriptions.read(SCHEMAS["subscription"])
         links.write(maintenance.upsert_matches(link, matching.match_strict(subscription, register), run_ts=run_ts))

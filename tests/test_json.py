@@ -21,6 +21,11 @@ from reglink.functions.json import contact_fields, is_json_object
         ('"x"', False),
         ("", False),
         ("null", False),
+        ("{'zip': '8000'}", False),
+        ('{"street":"See\nweg"}', False),
+        ('{"street":"See\tweg"}', False),
+        ('{"zip":NaN}', False),
+        ('{"a":1}]}', False),
     ],
 )
 def test_is_json_object(spark, text, ok):

@@ -18,9 +18,13 @@ SUFFIXES = st.sampled_from(["", " ", "}", "]", " x", "{}", '{"a":1}', "\n", ",",
                             '{"a":{"b":{"c":{"d":{"e":{"f":1}}}}}}'])
 
 
+def _refuse(constant: str) -> None:
+    raise ValueError(constant)
+
+
 def python_is_object(text: str) -> bool:
     try:
-        return isinstance(json.loads(text), dict)
+        return isinstance(json.loads(text, parse_constant=_refuse), dict)
     except ValueError:
         return False
 
@@ -28,6 +32,7 @@ def python_is_object(text: str) -> bool:
 @st.composite
 def mutated(draw):
     text = json.dumps(draw(OBJECTS), ensure_ascii=draw(st.booleans()))
+    text = text.replace(*draw(st.sampled_from([("", ""), ('"', "'"), (" ", "\n"), ("a", "\t"), ("1", "NaN")])))
     cut = draw(st.integers(0, len(text)))
     return (text if draw(st.booleans()) else text[:cut]) + draw(SUFFIXES)
 
