@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reglink.functions.json import contact_columns, with_contact
 from reglink.operators import contracts, coverage, duplicates, history, ingest, integrity, lookups, maintenance, matching
-from reglink.operators import linkage, merging, overlaps, persons, quality, spelling
+from reglink.operators import dependencies, linkage, merging, overlaps, persons, quality, spelling
 from reglink.sources.schemas import SCHEMAS, USERS_SCHEMA
 from reglink.sources.snapshots import SnapshotTable
 from reglink.sources.tables import Tables
@@ -39,6 +39,8 @@ RUN_TS = _dt.datetime(2026, 1, 1, tzinfo=_dt.timezone.utc)
 YEARLY_RUNS = tuple(_dt.datetime(year, 1, 1, tzinfo=_dt.timezone.utc) for year in range(2024, 2028))
 # Creation time given to users added by a bulk append.
 NEW_USER_CREATED_AT = _dt.datetime(2026, 1, 1, tzinfo=_dt.timezone.utc)
+# Register columns between which rules are sought; ``name`` is that of the street.
+REGISTER_COLUMNS = ("egid", "esid", "house_number", "postal_code", "locality", "is_official", "name")
 # The user promoted by the superuser grant, and the user fetched by the lookup.
 SUPERUSER_ID = 36
 LOOKUP_USER_ID = 1
@@ -418,6 +420,21 @@ def duplicate_entrance_listing(spark: SparkSession, root: str) -> DataFrame:
     return duplicates.duplicate_entrance_listing(Tables(spark, root).entrance)
 
 
+def register_dependencies(spark: SparkSession, root: str) -> DataFrame:
+    """Entrances that break a rule between register columns; the rules that hold are stored as a table."""
+    t = Tables(spark, root)
+    folder = work_dir(spark, "register_dependencies")
+    entrances = SnapshotTable(spark, f"{folder}/entrance")
+    entrances.write(t.entrance.join(t.street.select("esid", "name"), "esid", "left").select("egaid", *REGISTER_COLUMNS))
+    found = dependencies.dependencies(entrances.read(), REGISTER_COLUMNS)
+    rules = [(",".join(by), of, rows, broken) for part in found for (by, of), (rows, broken) in part.rules.items()]
+    SnapshotTable(spark, f"{folder}/rules").write(
+        spark.createDataFrame(rules, "determinant string, dependent string, entrances bigint, broken bigint")
+    )
+    single, double = (dependencies.broken_rows(entrances.read(), "egaid", REGISTER_COLUMNS, part) for part in found)
+    return single.union(double)
+
+
 def similar_contacts(spark: SparkSession, root: str) -> DataFrame:
     """Subscriptions that one person holds at one address, also under different spellings of the name."""
     t = Tables(spark, root)
