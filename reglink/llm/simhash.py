@@ -177,6 +177,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     joined = distinct.join(parts, distinct["simhash"] == parts["node"], "left").select(
         "simhash", "first_id", F.coalesce("component", "simhash").alias("component")
     )
-    lowest = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    # Grouped by a struct, so that the join reads both sides from a shuffle and can split a large group.
+    lowest = joined.groupBy(F.struct("component").alias("g")).agg(F.min("first_id").alias("component_id")).select("g.component", "component_id")
     named = joined.join(lowest, "component").select("simhash", "component_id")
     return marked.join(named, "simhash").select("doc_id", "simhash", "component_id")

@@ -3,6 +3,9 @@
 Vectors are packed into blocks. Every block of queries meets every shard of candidates in one
 matrix product, of which each query's best few are selected at once. These short lists are
 merged within each task and then across tasks, so only a few rows per query and task move.
+
+Blocks of queries are put together in groups that fit a task. A shard is sent once to each group,
+and a group once to each handful of shards.
 """
 
 from __future__ import annotations
@@ -16,6 +19,8 @@ from pyspark.sql import functions as F
 
 #: Vectors in a shard, and queries in a block: a product of both takes 64 MB.
 SHARD, QUERIES = 8192, 1024
+#: Components of all queries in a group, about, and shards that are sent to the same task.
+GROUP, HANDFUL = 1 << 23, 8
 
 
 def _pack(vectors: DataFrame, rows: int) -> DataFrame:
@@ -80,31 +85,38 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, vec_id: str = "vec_i
 
     Queries are the rows for which ``is_query`` holds. Components count as ``floor(256 * x)``.
     Vectors that are null, or hold null or non-finite components, take no part, nor do rows
-    without an id. Vectors are compared with those of equal length. Ties go to the smaller id.
+    without an id. Vectors are compared with those of equal length, empty ones too, whose products are
+    0. Ties go to the smaller id.
     A query without any partner has no row.
     """
     named = vectors.select(F.col(vec_id).cast("bigint"), F.col(vector))
-    shards = _pack(named, SHARD).withColumn("shard", F.monotonically_increasing_id()).checkpoint()
-    queries = _pack(vectors.where(is_query).select(F.col(vec_id).cast("bigint"), F.col(vector)), QUERIES)
-    numbers = shards.select("width", "shard")
-    tiles = (
-        queries.withColumnsRenamed({"ids": "query_ids", "components": "query_components"})
-        .join(numbers, "width").join(shards.drop("width"), "shard")
-        .select("width", "query_ids", "query_components", "ids", "components")
-        .repartition(F.xxhash64("query_ids", "ids"))
+    shards = _pack(named, SHARD).checkpoint()
+    queries = _pack(vectors.where(is_query).select(F.col(vec_id).cast("bigint"), F.col(vector)), QUERIES).checkpoint()
+    groups = -(-(queries.agg(F.sum(F.octet_length("components") / 8)).first()[0] or 0) // GROUP)
+    groups, handfuls = max(1, int(groups)), max(1, -(-shards.count() // HANDFUL))
+    columns = ["width", "ids", "components"]
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    dealt = lambda n: F.pmod(F.monotonically_increasing_id(), F.lit(n)).cast("int")
+    cells = (
+        queries.select(*columns, F.lit(0).alias("part"), dealt(groups).alias("group")).withColumn("handful", every(handfuls))
+        .union(shards.select(*columns, F.lit(1), F.lit(0), dealt(handfuls).alias("handful")).withColumn("group", every(groups)).select(*columns, F.lit(1), "group", "handful"))
+        .repartitionById(groups * handfuls, F.col("group") * handfuls + F.col("handful")).sortWithinPartitions("part").select("part", *columns)
     )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
         for batch in batches:
-            for width, query_ids, query_parts, ids, parts in zip(*batch.columns, strict=True):
-                shape = (-1, width.as_py())
-                found = best_in_tile(
-                    np.frombuffer(query_parts.as_buffer()).reshape(shape), np.frombuffer(query_ids.as_buffer(), np.int64),
-                    np.frombuffer(parts.as_buffer()).reshape(shape), np.frombuffer(ids.as_buffer(), np.int64), k,
-                )
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], names=["query_id", "vec_id", "score"])
-
-    lists = tiles.mapInArrow(search, "query_id bigint, vec_id bigint, score bigint")
+            for part, width, ids, components in zip(*batch.columns, strict=True):
+                ids = np.frombuffer(ids.as_buffer(), np.int64)
+                matrix = np.frombuffer(components.as_buffer()).reshape(len(ids), width.as_py())
+                if part.as_py() == 0:
+                    waiting.setdefault(width.as_py(), []).append((ids, matrix))
+                    continue
+                for query_ids, own in waiting.get(width.as_py(), []):
+                    found = best_in_tile(own, query_ids, matrix, ids, k)
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], names=["query_id", "vec_id", "score"])
+
+    lists = cells.mapInArrow(search, "query_id bigint, vec_id bigint, score bigint")
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     # Spark keeps the first k of each task before the shuffle and merges those.
     return lists.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(

@@ -10,6 +10,8 @@ member, whichever comes first, goes on from there and reports the bytes it left
 
 from __future__ import annotations
 
+import base64
+import binascii
 import hashlib
 import re
 import zlib
@@ -24,8 +26,10 @@ from reglink.llm.columns import stored
 #: Payloads under this size are always stored in full.
 LEAST_REVISIT = 100
 END = "\r\n\r\n"
-#: Records per file. A file is read by one task as a whole.
-PER_FILE = 1000
+#: Most records and, by the largest payload, bytes in a file. A file is read by one task as a whole.
+PER_FILE, FILE_BYTES = 1000, 1 << 29
+#: Most bytes of a record beside its payload and address.
+HEAD_BYTES = 1 << 10
 PAGE_URN = "urn:x-page:"
 
 RECORD = (
@@ -70,9 +74,11 @@ def write_archives(pages: DataFrame, path: str, crawled: str = "1970-01-01T00:00
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "),
         F.octet_length(block).cast("string"), F.lit(END),
     )
+    largest = found.agg(F.max(F.octet_length("body") + F.coalesce(F.octet_length("url") * 3, F.lit(0)))).first()[0] or 0
+    per_file = max(1, min(PER_FILE, FILE_BYTES // (largest + HEAD_BYTES)))
     # The sink ends every value with the two line ends that close a record.
     joined.select(F.concat(head.cast("binary"), block).cast("string").alias("value")).write.option("lineSep", END).option(
-        "maxRecordsPerFile", PER_FILE
+        "maxRecordsPerFile", per_file
     ).text(path)
 
 
@@ -81,7 +87,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     A gap is a row with ``gap`` set to the reason; ``offset`` and ``size`` say which bytes of
     ``path`` were left out. In compressed archives they count compressed bytes. A revisit has
-    no payload but the size and digest of the one it refers to.
+    no payload but the size and digest of the one it refers to. Digests are checked if their kind
+    is known. ``payload_digest`` is SHA-256 in hex for every stored payload whose record has a
+    digest; a revisit has the one it was given, with its kind unless that is SHA-256.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "content")
 
@@ -101,6 +109,10 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 TYPES = [{"bigint": pa.int64(), "string": pa.string(), "binary": pa.binary()}[c.split()[1]] for c in RECORD.split(", ")]
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _MEMBER = b"\x1f\x8b\x08"
+#: Compressed bytes that are read at a time, so that a member costs what it holds.
+FED = 1 << 14
+#: Digests that are checked; a record with another kind is taken as it is.
+_KNOWN = {"sha1", "sha256", "sha512", "md5"}
 #: Where reading can go on after damage.
 _START = re.compile(_VERSION.pattern + b"|" + re.escape(_MEMBER))
 
@@ -129,17 +141,21 @@ def salvage(data: bytes) -> Iterator[tuple]:
 
 def _member(data: bytes, at: int) -> list[tuple] | str:
     """Rows of the gzip member that starts at ``at``, or why there are none."""
-    member = zlib.decompressobj(31)
+    member, parts, end = zlib.decompressobj(31), [], at
+    view = memoryview(data)
     try:
-        text = member.decompress(data[at:])
+        while not member.eof and end < len(data):
+            parts.append(member.decompress(view[end : end + FED]))
+            end += len(view[end : end + FED])
     except zlib.error:
         return "damaged gzip member"
     if not member.eof:
         return "damaged gzip member"
+    text = b"".join(parts)
     # A compressed payload inside a damaged plain record is a member too, but holds no record.
     if not _VERSION.search(text):
         return "gzip member without a record"
-    size = len(data) - at - len(member.unused_data)
+    size = end - at - len(member.unused_data)
     return [(at, size, *row[2:]) for row in _records(text)]
 
 
@@ -159,8 +175,8 @@ def _records(data: bytes) -> Iterator[tuple]:
 
 def _record(data: bytes, at: int) -> tuple | str:
     """The record that starts at ``at``, or why there is none."""
-    close = data.find(b"\r\n\r\n", at)
-    if not _VERSION.match(data, at) or close < 0:
+    close = data.find(b"\r\n\r\n", at) if _VERSION.match(data, at) else -1
+    if close < 0:
         return "no version line"
     fields = {}
     for line in data[at:close].split(b"\r\n")[1:]:
@@ -172,25 +188,46 @@ def _record(data: bytes, at: int) -> tuple | str:
     begin, end = close + 4, close + 4 + int(length)
     if data[end : end + 4] != b"\r\n\r\n":
         return "block of another length"
-    kind, digest = fields.get(b"warc-type"), fields.get(b"warc-payload-digest", "").removeprefix("sha256:") or None
+    kind, told = fields.get(b"warc-type"), fields.get(b"warc-payload-digest")
     block = data[begin:end]
-    payload, size = block, len(block)
+    if _differs(fields.get(b"warc-block-digest"), block):
+        return "block of another digest"
+    payload, size, chunked = block, len(block), False
     if fields.get(b"content-type", "").startswith("application/http"):
         head, _, payload = block.partition(b"\r\n\r\n")
         size = len(payload)
-        told = re.search(rb"(?im)^content-length:\s*(\d+)", head)
-        if kind == "revisit" and told:
-            size = int(told[1])
+        length = re.search(rb"(?im)^content-length:\s*(\d+)", head)
+        if kind == "revisit" and length:
+            size = int(length[1])
+        # Some writers take the digest after joining the chunks.
+        chunked = re.search(rb"(?im)^transfer-encoding:.*chunked", head) is not None
+    digest = told and told.removeprefix("sha256:")
     if kind == "revisit":
         payload = None
-    elif digest and hashlib.sha256(payload).hexdigest() != digest:
+    elif not chunked and _differs(told, payload):
         return "payload of another digest"
+    elif told:
+        digest = hashlib.sha256(payload).hexdigest()
     return (
         at, end + 4 - at, None, kind, _page(fields.get(b"warc-record-id")), fields.get(b"warc-target-uri"),
         size, digest, _page(fields.get(b"warc-refers-to")), payload,
     )
 
 
+def _differs(told: str | None, data: bytes) -> bool:
+    """Whether a digest such as ``sha1:<base 32>`` or ``sha256:<hex>`` is of a known kind and not that of ``data``."""
+    kind, _, value = (told or "").partition(":")
+    kind = kind.lower().replace("-", "")
+    if kind not in _KNOWN:
+        return False
+    found = hashlib.new(kind, data)
+    try:
+        given = bytes.fromhex(value) if len(value) == 2 * found.digest_size else base64.b32decode(value.upper() + "=" * (-len(value) % 8))
+    except (ValueError, binascii.Error):
+        return True
+    return given != found.digest()
+
+
 def _page(urn: str | None) -> int | None:
     found = re.fullmatch(rf"<{PAGE_URN}(-?\d+)>", urn or "")
     return int(found[1]) if found else None

@@ -174,3 +174,20 @@ def test_a_damaged_start_does_not_hide_later_records():
         rows = list(warc.salvage(b"".join(parts)))
         assert [r[4] for r in rows if r[2] is None] == [1, 2, 3]
         assert sum(r[1] for r in rows) == sum(map(len, parts))
+
+
+def test_top_k_of_empty_vectors_and_several_groups(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "GROUP", 8)
+    monkeypatch.setattr(top_k, "HANDFUL", 1)
+    monkeypatch.setattr(top_k, "SHARD", 7)
+    monkeypatch.setattr(top_k, "QUERIES", 3)
+    rng = random.Random(3)
+    rows = [(i, [rng.choice([0.0, 0.5, -0.25, 1.0]) for _ in range(rng.choice([0, 2, 3]))]) for i in range(60)] + [(60, None), (61, [1.0, None])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(4)
+    want = []
+    for i, a in rows[:60]:
+        if i % 4 == 0:
+            near = sorted((-sum(int(256 * x) * int(256 * y) for x, y in zip(a, b)), j) for j, b in rows[:60] if j != i and len(a) == len(b))
+            want += [(i, n + 1, j, -s) for n, (s, j) in enumerate(near[:5])]
+    assert sorted(map(tuple, top_k.top_k(vectors, F.col("vec_id") % 4 == 0).collect())) == want
+    assert top_k.top_k(vectors.limit(0), F.col("vec_id") % 4 == 0).count() == 0
