@@ -41,7 +41,7 @@ def _col(c: Column | str) -> Column:
 
 
 # Spark also reads single-quoted text and NaN unless told otherwise.
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_malformed"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _struct_of(fields: Mapping[str, T.DataType]) -> T.StructType:
@@ -53,14 +53,13 @@ def parse_json_object(c: Column | str, schema: T.StructType) -> Column:
 
     Spark's JSON functions stop after the first value, so ``{"a":1} x`` or ``{"a":1}{"b":2}`` would
     pass alone. The text is therefore parsed as the only field of an object, which finds anything
-    that follows, and must be one element when put into an array, which finds a second value after
+    that follows (malformed text leaves the field NULL), and must be one element when put into an array, which finds a second value after
     a comma.
     """
     text = _col(c)
-    wrapped = _struct_of({"value": schema, "_malformed": T.StringType()})
-    parsed = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), wrapped, _STRICT)
+    parsed = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), _struct_of({"value": schema}), _STRICT)
     alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.when(alone & parsed["_malformed"].isNull(), parsed["value"])
+    return F.when(alone, parsed["value"])
 
 
 def is_json_object(c: Column | str) -> Column:

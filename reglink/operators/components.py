@@ -13,15 +13,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbour it knows to its larger ones, then all others to its smaller ones, until the
     links form stars around each component's smallest node. This takes a number of steps that
     grows with the logarithm of the longest chain. The links are checkpointed after each step,
-    so a lost executor costs one step at most.
+    so a lost executor costs one step at most. Lowest neighbours are grouped by a struct: the joins
+    then read both sides from a shuffle, and a node with very many links can be split.
     """
+    node = F.struct("a").alias("g")
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     before = None
     while True:
         both = edges.union(edges.select("b", "a"))
-        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+        lowest = both.groupBy(node).agg(F.min("b").alias("b")).select("g.a", F.least("b", "g.a").alias("low"))
         large = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
+        lowest = large.groupBy(node).agg(F.min("b").alias("low")).select("g.a", "low")
         small = large.join(lowest, "a")
         edges = (
             small.select("a", F.col("low").alias("b"))
