@@ -7,8 +7,11 @@ question may have other values, but within a window each old value must stand fo
 Values that contradict each other discredit only the windows that hold them, and never a longer
 run that equals the item. A number with a unit is another value than the same number without.
 
-Everything runs as built-in DataFrame expressions. A fixed table of window hashes lets each
-document pass on only windows that may match, so the corpus itself is never shuffled.
+A window of hardly more than placeholders would match any list of numbers. It is hashed by its very
+words instead, so such passages are found where they were copied as they are.
+
+Everything runs as built-in DataFrame expressions. A table of window hashes lets each document pass
+on only windows that may match, so the corpus itself is never shuffled.
 """
 
 from __future__ import annotations
@@ -17,10 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 8
-#: Shorter items and windows with fewer plain words say too little to be evidence.
+#: Items with fewer words say too little to be evidence; windows with fewer plain words must be equal.
 LEAST_WORDS = 4
-#: Slots of the hash table that documents are checked against first, one byte each.
-SLOTS = 1 << 18
+#: The hash table that documents are checked against first: slots for each benchmark window, and the
+#: fewest and most slots, one byte each.
+SPARE, LEAST_SLOTS, MOST_SLOTS = 8, 1 << 18, 1 << 24
 
 NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
 #: Units of measure and currencies that follow a number.
@@ -42,38 +46,54 @@ def plain_words(text: Column) -> Column:
     return F.split(text, r"\s+")
 
 
-def windows(words: Column, size: int) -> Column:
-    """``struct(at, size, hash)`` for each run of ``size`` template words."""
-    last = F.size(words) - size
+def windows(template: Column, words: Column, size: int) -> Column:
+    """``struct(at, size, hash)`` for each run of ``size`` words, by template or, if that is bare, by words."""
+    last = F.size(template) - size
     return F.when(last >= 0, F.transform(
-        F.sequence(F.lit(0), last),
-        lambda i: F.struct(i.alias("at"), F.lit(size).alias("size"), F.xxhash64(F.slice(words, i + 1, size)).alias("hash")),
+        F.sequence(F.lit(0), last), lambda i: F.struct(i.alias("at"), F.lit(size).alias("size"), _hash(template, words, i, F.lit(size)).alias("hash"))
     )).otherwise(F.array())
 
 
+def _hash(template: Column, words: Column, at: Column, size: Column) -> Column:
+    return _hash_of(F.slice(template, at + 1, size), words, at, size)
+
+
+def _hash_of(part: Column, words: Column, at: Column, size: Column) -> Column:
+    bare = F.size(F.filter(part, lambda word: ~word.startswith("<"))) < LEAST_WORDS
+    exact = F.concat(F.lit("="), F.lower(F.array_join(F.slice(words, at + 1, size), " ")))
+    return F.when(bare, F.xxhash64(exact)).otherwise(F.xxhash64(part))
+
+
 def benchmark_windows(benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
     """Hashed windows of each item, with their words and ``n_windows``, the number of all.
 
     Items shorter than ``size`` words form one window. Those under ``LEAST_WORDS`` words, null
-    and empty ones are left out, as are windows that hold hardly more than placeholders.
+    and empty ones are left out.
     """
     items = benchmark.where("text IS NOT NULL").select("item_id", F.trim("text").alias("text")).distinct().select(
         "item_id", template_words(F.col("text")).alias("template"), plain_words(F.col("text")).alias("words")
     ).where(F.size("template") >= LEAST_WORDS)
-    short = F.size("template") < size
-    every = F.when(short, F.array(F.struct(
-        F.lit(0).alias("at"), F.size("template").alias("size"), F.xxhash64("template").alias("hash")
-    ))).otherwise(windows(F.col("template"), size))
-    part = lambda column, w: F.slice(column, w["at"] + 1, w["size"])
-    plain = lambda w: F.size(F.filter(part("template", w), lambda word: ~word.isin(NUMBER, UNIT, NAME)))
+    template, words = F.col("template"), F.col("words")
+    whole = F.struct(F.lit(0).alias("at"), F.size("template").alias("size"), _hash(template, words, F.lit(0), F.size("template")).alias("hash"))
+    every = F.when(F.size("template") < size, F.array(whole)).otherwise(windows(template, words, size))
     measured = lambda i: (F.get("template", i) == NUMBER) & (F.get("template", i + 1) == UNIT)
     values = F.transform("words", lambda word, i: F.when(measured(i), F.concat_ws(" ", word, F.get("words", i + 1))).otherwise(word))
-    usable = items.select("item_id", "template", "words", values.alias("values"), F.filter(every, lambda w: plain(w) >= LEAST_WORDS).alias("usable"))
-    found = usable.select("item_id", "template", "words", "values", F.size("usable").alias("n_windows"), F.explode("usable").alias("w"))
-    w = F.col("w")
-    return found.select(
-        "item_id", F.col("w.at").alias("item_at"), "w.size", "w.hash", part("template", w).alias("template"),
-        part("words", w).alias("item_words"), part("values", w).alias("item_values"), "n_windows",
+    valued = items.select("item_id", "template", "words", values.alias("values"), every.alias("every"))
+    def begun(w: Column) -> Column:
+        """The window's template, with each reading of its first word: what stands before it decides in a document."""
+        word, after = F.get("words", w["at"]), F.slice("template", w["at"] + 2, w["size"])
+        unit = F.regexp_replace(F.lower(word), rf"^(?:{UNITS})(?![\p{{L}}\d])", UNIT)
+        first = F.array_distinct(F.array(F.get("template", w["at"]), F.lower(word), F.regexp_replace(word, r"^\p{Lu}[\p{L}'-]*", NAME), unit))
+        return F.transform(first, lambda reading: F.concat(F.array(reading), F.slice(after, F.lit(1), w["size"] - 1)))
+
+    # Each window takes its own part along, not the whole item.
+    part = lambda column, w: F.slice(column, w["at"] + 1, w["size"])
+    cut = F.flatten(F.transform("every", lambda w: F.transform(begun(w), lambda template: F.struct(
+        w["at"].alias("item_at"), w["size"].alias("size"), _hash_of(template, words, w["at"], w["size"]).alias("hash"), template.alias("template"),
+        part("words", w).alias("item_words"), part("values", w).alias("item_values"),
+    ))))
+    return valued.select("item_id", F.size("every").alias("n_windows"), F.inline(cut)).select(
+        "item_id", "item_at", "size", "hash", "template", "item_words", "item_values", "n_windows"
     )
 
 
@@ -82,21 +102,22 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, size: int = WIN
 
     Columns: ``doc_id``, ``item_id``, ``first_word`` (where the item would start in the
     document, by words), ``matched_windows``, ``unchanged_windows`` (those that equal the item's
-    words), ``coverage`` (share of the item's windows that can match) and ``changed_slots``
+    words), ``coverage`` (share of the item's windows) and ``changed_slots``
     (placeholder values that differ from the item's). Null and empty texts match nothing.
     Repeated documents and items give one row each time they differ in id.
     """
     known = benchmark_windows(benchmark, size).checkpoint()
-    slots = known.select(F.pmod("hash", F.lit(SLOTS)).cast("int").alias("slot"), "size").distinct().collect()
-    table = bytearray(SLOTS)
+    count = min(MOST_SLOTS, max(LEAST_SLOTS, 1 << (SPARE * known.count()).bit_length()))
+    slots = known.select(F.pmod("hash", F.lit(count)).cast("int").alias("slot"), "size").distinct().collect()
+    table = bytearray(count)
     for row in slots:
         table[row["slot"]] = 1
-    may_match = lambda w: F.substring(F.lit(bytes(table)), F.pmod(w["hash"], F.lit(SLOTS)).cast("int") + 1, F.lit(1)) == F.lit(b"\x01")
+    may_match = lambda w: F.substring(F.lit(bytes(table)), F.pmod(w["hash"], F.lit(count)).cast("int") + 1, F.lit(1)) == F.lit(b"\x01")
     sizes = sorted({row["size"] for row in slots}) or [size]
     split = docs.select("doc_id", F.trim("text").alias("text")).select(
         "doc_id", template_words(F.col("text")).alias("template"), plain_words(F.col("text")).alias("words")
     )
-    maybe = F.filter(F.concat(*[windows(F.col("template"), n) for n in sizes]), may_match)
+    maybe = F.filter(F.concat(*[windows(F.col("template"), F.col("words"), n) for n in sizes]), may_match)
     with_words = F.transform(maybe, lambda w: F.struct(w["at"].alias("at"), w["hash"].alias("hash"), F.slice("words", w["at"] + 1, w["size"]).alias("doc_words")))
     candidates = split.select("doc_id", F.explode(with_words).alias("w")).select("doc_id", "w.*")
     slots = F.filter(
