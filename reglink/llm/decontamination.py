@@ -16,6 +16,8 @@ on only windows that may match, so the corpus itself is never shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,17 +51,28 @@ def plain_words(text: Column) -> Column:
 def windows(template: Column, words: Column, size: int) -> Column:
     """``struct(at, size, hash)`` for each run of ``size`` words, by template or, if that is bare, by words."""
     last = F.size(template) - size
-    return F.when(last >= 0, F.transform(
-        F.sequence(F.lit(0), last), lambda i: F.struct(i.alias("at"), F.lit(size).alias("size"), _hash(template, words, i, F.lit(size)).alias("hash"))
-    )).otherwise(F.array())
+
+    def every(digest: Callable[[Column, Column], Column]) -> Column:
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.struct(
+            i.alias("at"), F.lit(size).alias("size"), digest(F.slice(template, i + 1, F.lit(size)), i).alias("hash")
+        ))
+
+    # Most texts have too few placeholders for any bare window, so windows need not be looked at for that.
+    filled = F.size(template) - _plain(template) <= size - LEAST_WORDS
+    return F.when(last < 0, F.array()).when(filled, every(lambda part, i: F.xxhash64(part))).otherwise(
+        every(lambda part, i: _hash(part, words, i, F.lit(size)))
+    )
 
 
-def _hash(template: Column, words: Column, at: Column, size: Column) -> Column:
-    return _hash_of(F.slice(template, at + 1, size), words, at, size)
+def _plain(template: Column) -> Column:
+    """The number of words that are no placeholder."""
+    for placeholder in (NUMBER, UNIT, NAME):
+        template = F.array_remove(template, placeholder)
+    return F.size(template)
 
 
-def _hash_of(part: Column, words: Column, at: Column, size: Column) -> Column:
-    bare = F.size(F.filter(part, lambda word: ~word.startswith("<"))) < LEAST_WORDS
+def _hash(part: Column, words: Column, at: Column, size: Column) -> Column:
+    bare = _plain(part) < LEAST_WORDS
     exact = F.concat(F.lit("="), F.lower(F.array_join(F.slice(words, at + 1, size), " ")))
     return F.when(bare, F.xxhash64(exact)).otherwise(F.xxhash64(part))
 
@@ -89,7 +102,7 @@ def benchmark_windows(benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
     # Each window takes its own part along, not the whole item.
     part = lambda column, w: F.slice(column, w["at"] + 1, w["size"])
     cut = F.flatten(F.transform("every", lambda w: F.transform(begun(w), lambda template: F.struct(
-        w["at"].alias("item_at"), w["size"].alias("size"), _hash_of(template, words, w["at"], w["size"]).alias("hash"), template.alias("template"),
+        w["at"].alias("item_at"), w["size"].alias("size"), _hash(template, words, w["at"], w["size"]).alias("hash"), template.alias("template"),
         part("words", w).alias("item_words"), part("values", w).alias("item_values"),
     ))))
     return valued.select("item_id", F.size("every").alias("n_windows"), F.inline(cut)).select(
