@@ -9,18 +9,22 @@ from reglink.operators.matching import match_strict
 from reglink.sources.workdir import checkpoint_root
 
 
+def versions(subscription: DataFrame, changes: DataFrame) -> DataFrame:
+    """``id, at, stored, received_at, state, contact``: every stored row and change, dated by its own time."""
+    stored = subscription.select(
+        "id", F.col("updated_at").alias("at"), F.lit(True).alias("stored"),
+        F.lit(None).cast("timestamp").alias("received_at"), "state", "contact",
+    )
+    return stored.union(changes.select("id", F.col("changed_at").alias("at"), F.lit(False), "received_at", "state", "contact"))
+
+
 def address_versions(subscription: DataFrame, changes: DataFrame) -> DataFrame:
     """``id, at, contact`` for each date on which a subscription's address is known.
 
     Of several versions with one date the stored row counts, else the last one received.
     """
-    stored = subscription.select(
-        "id", F.col("updated_at").alias("at"), F.lit(True).alias("stored"),
-        F.lit(None).cast("timestamp").alias("received_at"), "contact",
-    )
-    changed = changes.select("id", F.col("changed_at").alias("at"), F.lit(False), "received_at", "contact")
     latest = F.max(F.struct("stored", "received_at", "contact")).alias("latest")
-    return stored.union(changed).groupBy("id", "at").agg(latest).select("id", "at", "latest.contact")
+    return versions(subscription, changes).groupBy("id", "at").agg(latest).select("id", "at", "latest.contact")
 
 
 def _with_neighbour(rows: DataFrame, value: str, into: str, later: bool) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reglink.functions.json import contact_columns, with_contact
 from reglink.operators import contracts, coverage, duplicates, history, ingest, integrity, lookups, maintenance, matching
-from reglink.operators import dependencies, linkage, merging, overlaps, persons, quality, spelling
+from reglink.operators import bitemporal, dependencies, growth, linkage, merging, overlaps, persons, quality, spelling
 from reglink.sources.schemas import SCHEMAS, USERS_SCHEMA
 from reglink.sources.snapshots import SnapshotTable
 from reglink.sources.tables import Tables
@@ -184,6 +184,12 @@ def link_history(spark: SparkSession, root: str) -> DataFrame:
     return history.link_history(t.subscription, t.subscription_change, _register(t))
 
 
+def links_as_known(spark: SparkSession, root: str) -> DataFrame:
+    """The entrance each subscription's address met over time, as it was known at each time."""
+    t = Tables(spark, root)
+    return bitemporal.links_as_known(t.subscription, t.subscription_change, _register(t))
+
+
 # Link table maintenance
 
 
@@ -337,6 +343,12 @@ def match_state_summary(spark: SparkSession, root: str) -> DataFrame:
     return coverage.match_state_summary(t.subscription, t.link)
 
 
+def subscriber_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Running subscriptions per month and postal code, and those that started, ended or moved."""
+    t = Tables(spark, root)
+    return growth.subscriber_growth(t.subscription, t.subscription_change)
+
+
 def postal_code_match_rates(spark: SparkSession, root: str) -> DataFrame:
     """Share of subscriptions linked to an entrance, per typed postal code."""
     t = Tables(spark, root)
