@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reglink.functions.json import contact_columns, with_contact
 from reglink.operators import contracts, coverage, duplicates, history, ingest, integrity, lookups, maintenance, matching
-from reglink.operators import bitemporal, dependencies, growth, linkage, merging, overlaps, persons, quality, spelling
+from reglink.operators import bitemporal, dependencies, growth, linkage, merging, overlaps, persons, quality, rates, spelling
 from reglink.sources.schemas import SCHEMAS, USERS_SCHEMA
 from reglink.sources.snapshots import SnapshotTable
 from reglink.sources.tables import Tables
@@ -355,6 +355,23 @@ def postal_code_match_rates(spark: SparkSession, root: str) -> DataFrame:
     return coverage.postal_code_match_rates(t.subscription, t.link)
 
 
+def match_rates_incremental(
+    spark: SparkSession, root: str, runs: tuple[_dt.datetime, ...] = YEARLY_RUNS
+) -> DataFrame:
+    """Match rates per postal code after all changes, brought up to date once per time in ``runs``.
+
+    Each run adds the effect of the changes received since the one before to the stored counts;
+    the last one takes all that remain.
+    """
+    t = Tables(spark, root)
+    counts = SnapshotTable(spark, f"{work_dir(spark, 'match_rates_incremental')}/counts")
+    counts.write(rates.first_counts(t.subscription, t.link))
+    for since, until in zip((None, *runs[:-1]), (*runs[:-1], None)):
+        added = rates.count_changes(t.subscription, t.link, t.subscription_change, since, until)
+        counts.write(rates.add_counts(counts.read(), added))
+    return rates.with_rate(counts.read())
+
+
 def building_subscription_counts(spark: SparkSession, root: str) -> DataFrame:
     """Linked entrances, links and running subscriptions per building."""
     t = Tables(spark, root)
