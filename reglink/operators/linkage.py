@@ -8,6 +8,9 @@ that explain the number of pairs with each pattern.
 A large town has billions of pairs, so pairs are counted and never listed. Both sides are grouped
 to distinct values first, and pairs that agree in something come from joins on it. What remains
 follows by subtraction from the number of all pairs. Only pairs worth a review are put out.
+
+Joins are merges of two shuffled sides. The tables are read from compressed files, whose size says
+little about the memory that a broadcast of their rows would take.
 """
 
 from __future__ import annotations
@@ -62,7 +65,7 @@ def street_levels(keys: DataFrame, register: DataFrame) -> DataFrame:
     typed = keys.where("street_name IS NOT NULL")
     close = close_streets(typed, known, place=("postal_code",)).withColumnRenamed("street_name", "typed_street")
     return (
-        close.join(known, ["postal_code", "street_key"])
+        close.join(known.hint("merge"), ["postal_code", "street_key"])
         .groupBy("postal_code", "typed_street", "street_name", "street_abbreviation")
         .agg(F.when(F.min("distance") == 0, SAME).otherwise(NEAR).alias("street"))
     )
@@ -92,10 +95,12 @@ def pattern_counts(keys: DataFrame, register: DataFrame, levels: DataFrame) -> d
         same_house = len(place) == 2
         left = typed.groupBy(*place, "street_name", "city").agg(F.sum("n").alias("n"))
         right = known.groupBy(*place, "street_name", "street_abbreviation", "location").agg(F.sum("m").alias("m"))
-        any_street = left.groupBy(*place, "city").agg(F.sum("n").alias("n")).join(right.groupBy(*place, "location").agg(F.sum("m").alias("m")), place)
+        any_street = left.groupBy(*place, "city").agg(F.sum("n").alias("n")).join(
+            right.groupBy(*place, "location").agg(F.sum("m").alias("m")).hint("merge"), place
+        )
         row = _counted(any_street).first()
         found[None, same_house] = int(row.pairs or 0), int(row.same_town or 0)
-        agree = left.withColumnRenamed("street_name", "typed_street").join(levels, ["postal_code", "typed_street"])
+        agree = left.withColumnRenamed("street_name", "typed_street").join(levels.hint("merge"), ["postal_code", "typed_street"])
         for row in _counted(_at_street(agree, right, place), "street").collect():
             found[row.street, same_house] = int(row.pairs), int(row.same_town or 0)
 
@@ -118,7 +123,7 @@ def _at_street(typed: DataFrame, known: DataFrame, place: list[str]) -> DataFram
     same = [F.col(f"l.{c}") == F.col(f"r.{c}") for c in place]
     same += [F.col(f"l.{c}").eqNullSafe(F.col(f"r.{c}")) for c in ("street_name", "street_abbreviation")]
     columns = [F.col(f"r.{c}") for c in known.columns] + [F.col(f"l.{c}") for c in typed.columns if c not in known.columns]
-    return left.join(right, same).select(*columns)
+    return left.join(right.hint("merge"), same).select(*columns)
 
 
 def estimate(counts: Mapping[Pattern, int], rounds: int = ROUNDS) -> MatchModel:
@@ -155,5 +160,5 @@ def link_probabilities(keys: DataFrame, register: DataFrame, levels: DataFrame,
         F.col("id").alias("subscription_id"), "postal_code", "house_number", F.col("street_name").alias("typed_street"), F.col("locality").alias("city")
     )
     known = register.select("egaid", "postal_code", "house_number", "street_name", "street_abbreviation", "location")
-    pairs = _at_street(typed.join(levels, ["postal_code", "typed_street"]), known, ["postal_code", "house_number"])
+    pairs = _at_street(typed.join(levels.hint("merge"), ["postal_code", "typed_street"]), known, ["postal_code", "house_number"])
     return pairs.select("subscription_id", "egaid", chance.alias("probability"))

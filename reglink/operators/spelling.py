@@ -2,8 +2,9 @@
 
 Street keys within two edits of each other are found without comparing all streets of a place.
 A register key is cut into three parts. Two edits leave one part intact, at most two characters
-from where it was, so both keys share that part and a join on it finds every such pair. Only
-distinct keys take part, so a crowded address is compared once.
+from where it was, so both keys share that part and a join on it finds every such pair. Of the
+places where an intact part may stand, only those are read that leave enough edits for both
+sides of it. Only distinct keys take part, so a crowded address is compared once.
 """
 
 from __future__ import annotations
@@ -17,6 +18,13 @@ from reglink.operators.matching import _complete, address_candidates, register_a
 
 MAX_EDITS = 2
 PLACE = ("postal_code", "house_number")
+#: How a known key may share a part with a typed one: by how much it is longer, the part, and how far
+#: the part has moved. Some intact part has at most as many edits before it as parts, and the others after it.
+READINGS = [
+    (more, part, shift)
+    for more in range(-MAX_EDITS, MAX_EDITS + 1) for part in range(MAX_EDITS + 1) for shift in range(-part, part + 1)
+    if abs(shift + more) <= MAX_EDITS - part
+]
 
 
 def _part(text: Column, length: Column, part: int, shift: int = 0) -> Column:
@@ -37,12 +45,13 @@ def _part(text: Column, length: Column, part: int, shift: int = 0) -> Column:
 def close_streets(typed: DataFrame, known: DataFrame, place: Sequence[str] = PLACE) -> DataFrame:
     """Pairs of ``street_name`` (typed) and ``street_key`` (known) at one place, with their distance.
 
-    The distance counts insertions, deletions and substitutions of one character.
+    The distance counts insertions, deletions and substitutions of one character. Both sides are
+    merged from a shuffle: parts of stored keys take many times the space of the compressed file
+    that the planner would judge a broadcast by.
     """
     parts = range(MAX_EDITS + 1)
-    shifts = range(-MAX_EDITS, MAX_EDITS + 1)
     name, key = F.col("street_name"), F.col("street_key")
-    pieces = [_part(name, F.length(name) + more, p, s) for more in shifts for p in parts for s in shifts]
+    pieces = [_part(name, F.length(name) + more, part, shift) for more, part, shift in READINGS]
     left = typed.select(*place, name).distinct().select(
         "*", F.explode(F.array_distinct(F.array_compact(F.array(*pieces)))).alias("shared")
     )
@@ -50,7 +59,7 @@ def close_streets(typed: DataFrame, known: DataFrame, place: Sequence[str] = PLA
         "*", F.explode(F.array(*[_part(key, F.length(key), p) for p in parts])).alias("shared")
     )
     return (
-        left.join(right, [*place, "shared"])
+        left.join(right.hint("merge"), [*place, "shared"])
         .select(*place, "street_name", "street_key", F.levenshtein(name, key, MAX_EDITS).alias("distance"))
         .where("distance >= 0")
         .distinct()

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import random
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -98,6 +99,24 @@ def test_last_period_is_the_match_after_all_changes(spark, data_dir):
     assert rows(last) == rows(jobs.matching.match_strict(merged, jobs._register(t)))
 
 
+def test_close_keys_share_a_part():
+    """Any key within two edits is met by one of few readings; each reading costs a row for every key."""
+    def edited(words):
+        return {w[:i] + c + w[i + n:] for w in words for i in range(len(w) + 1) for n in (0, 1) for c in ("", "a", "b")}
+
+    def meet(typed, known):
+        cut = [len(known) * p // 3 for p in range(4)]
+        return any(
+            len(typed) + more == len(known) and cut[p] + s >= 0 and cut[p + 1] + s <= len(typed)
+            and typed[cut[p] + s:cut[p + 1] + s] == known[cut[p]:cut[p + 1]]
+            for more, p, s in spelling.READINGS
+        )
+
+    words = ["".join(w) for n in range(8) for w in product("ab", repeat=n)]
+    assert all(meet(typed, known) for known in words for typed in edited(edited([known])))
+    assert len(spelling.READINGS) == 19
+
+
 def test_close_streets_equal_brute_force(spark):
     rng = random.Random(5)
     words = ["", "a", "ab", "é", "seeweg", "bahnhofstrasse"] + [

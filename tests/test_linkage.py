@@ -109,3 +109,13 @@ def test_no_pairs(spark):
     counts = linkage.pattern_counts(keys, known, levels)
     assert not any(counts.values())
     assert linkage.link_probabilities(keys, known, levels, linkage.estimate(counts)).count() == 0
+
+
+def test_keys_are_never_broadcast(spark):
+    """Small files may hold many rows, so neither parts of keys nor street levels go to every task."""
+    keys = spark.createDataFrame([(1, "seeweg", "talbrugg", "1", "8400")], "id long, street_name string, locality string, house_number string, postal_code string")
+    known = spark.createDataFrame([(1, "seeweg", None, "talbrugg", "1", "8400", True)], REGISTER)
+    levels = linkage.street_levels(keys, known)
+    model = linkage.estimate(linkage.pattern_counts(keys, known, levels))
+    for frame in (levels, linkage.link_probabilities(keys, known, levels, model)):
+        assert "Broadcast" not in frame._jdf.queryExecution().executedPlan().toString()
