@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,3 +104,16 @@ def test_localities_that_match_any_town(spark):
     )
     got = {r.egaid: r.matches_any_town for r in matching.locality_pattern_hazards(register).collect()}
     assert got == {1: True, 2: True, 3: True, 4: False}
+
+
+def test_neighbours_of_a_crowded_place_are_sorted_before_they_are_repeated(spark):
+    place = lambda i, street, official=True: (i, 1, street, "1", 8400, "Talbrugg", official)
+    rows = [place(i, i % 30) for i in range(1500)] + [place(2000, 99, False), (2001, 1, 5, "1", None, "Talbrugg", True), (2002, 1, 5, "1", None, "Talbrugg", True)]
+    rows += [(3000 + i, 1, 7, "2", 1000, "Oberdorf", True) for i in range(2)]
+    found = duplicates.duplicate_neighbours(spark.createDataFrame(rows, SCHEMAS["entrance"]))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate") < plan.index("Sort")
+    got = [tuple(r) for r in found.collect()]
+    assert [r[2] for r in got] == [1000] * 2 + [8400] * 1501 * 30
+    want = Counter({("1", "Talbrugg", 8400, s, True): 50 * 30 for s in range(30)}) + Counter({("1", "Talbrugg", 8400, 99, False): 30, ("2", "Oberdorf", 1000, 7, True): 2})
+    assert Counter(got) == want
