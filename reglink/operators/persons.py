@@ -1,8 +1,9 @@
 """Subscriptions that one person holds at one address, even where the name is spelt differently.
 
-Names are compared once for an entrance, whatever the number of subscriptions: distinct last names
-and distinct first names that are close are found by shared parts, and people whose names are close
-in both are linked. Persons are the connected components of these links.
+Names are compared once for an entrance, whatever the number of subscriptions, and only where an
+entrance has several. Distinct last names and distinct first names that are close are found by
+shared parts, and people whose names are close in both are linked. Persons are the connected
+components of these links.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reglink.functions.keys import text_key
 from reglink.operators.components import connected_components
+from reglink.operators.duplicates import duplicate_rows
 from reglink.operators.matching import address_candidates, subscription_keys
 from reglink.operators.spelling import close_streets
 from reglink.sources.workdir import checkpoint_root
@@ -49,7 +51,7 @@ def similar_contacts(contacts: DataFrame) -> DataFrame:
     which the name was typed.
     """
     checkpoint_root(contacts.sparkSession)
-    names = contacts.select(*NAME).distinct()
+    names = duplicate_rows(contacts.select(*NAME).distinct(), ["egaid"])
     other = names.select("egaid", *[F.col(c).alias(f"other_{c}") for c in NAME[1:]])
     links = (
         names.join(_close(names, "last_name", LAST_EDITS), ["egaid", "last_name"])
