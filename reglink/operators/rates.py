@@ -17,6 +17,26 @@ def _received_before(time: dt.datetime | None) -> Column:
     return F.lit(True) if time is None else F.coalesce(F.col("received_at") < F.lit(time), F.lit(False))
 
 
+def _only_postal_code(contact: str) -> Column:
+    """A contact that holds nothing but the postal code, as far as it is compared."""
+    return F.to_json(F.struct(zip_key(contact_fields(contact).getField("zip")).alias("zip")))
+
+
+def short_subscriptions(subscription: DataFrame) -> DataFrame:
+    """Subscriptions with what match rates need: no state, and of the contact only the postal code."""
+    return subscription.select("id", F.lit(None).cast("string").alias("state"), _only_postal_code("contact").alias("contact"), "updated_at")
+
+
+def short_changes(changes: DataFrame) -> DataFrame:
+    """Changes with what match rates need, like :func:`short_subscriptions`.
+
+    Of changes to one subscription with equal times the one that counts is chosen here, as that
+    takes the whole state and contact.
+    """
+    chosen = changes.groupBy("id", "changed_at", "received_at").agg(F.max(F.struct("state", "contact")).alias("c"))
+    return chosen.select("id", F.lit(None).cast("string").alias("state"), _only_postal_code("c.contact").alias("contact"), "changed_at", "received_at")
+
+
 def signed_counts(subscription: DataFrame, link: DataFrame) -> DataFrame:
     """``postal_code, subscriptions, matched``, where each subscription counts by its ``sign``."""
     areas = subscription.select("id", "sign", zip_key(contact_fields().getField("zip")).alias("postal_code"))

@@ -364,10 +364,13 @@ def match_rates_incremental(
     the last one takes all that remain.
     """
     t = Tables(spark, root)
-    counts = SnapshotTable(spark, f"{work_dir(spark, 'match_rates_incremental')}/counts")
-    counts.write(rates.first_counts(t.subscription, t.link))
+    folder = work_dir(spark, "match_rates_incremental")
+    counts, stored, changes = (SnapshotTable(spark, f"{folder}/{name}") for name in ("counts", "subscription", "subscription_change"))
+    stored.write(rates.short_subscriptions(t.subscription))
+    changes.write(rates.short_changes(t.subscription_change))
+    counts.write(rates.first_counts(stored.read(), t.link))
     for since, until in zip((None, *runs[:-1]), (*runs[:-1], None)):
-        added = rates.count_changes(t.subscription, t.link, t.subscription_change, since, until)
+        added = rates.count_changes(stored.read(), t.link, changes.read(), since, until)
         counts.write(rates.add_counts(counts.read(), added))
     return rates.with_rate(counts.read())
 

@@ -35,6 +35,22 @@ def test_counts_after_each_run_equal_counting_anew(spark):
     assert rates.with_rate(rates.first_counts(subscription.limit(0), link)).count() == 0
 
 
+def test_short_tables_give_the_same_counts(spark):
+    """Of changes with equal times, the one with the greatest state and contact counts, not the greatest postal code."""
+    day = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    contact = lambda city, code: json.dumps({"city": city, "zip": code})
+    subscription = spark.createDataFrame([(1, "RUNNING", contact("a", "8400 Talbrugg"), day), (2, "RUNNING", "{", day)], SCHEMAS["subscription"])
+    feed = [(3, "ENDED", contact("b", "1000"), day, day), (3, "ENDED", contact("a", "9000"), day, day), (4, "A", contact("z", "9000"), day, None), (4, "B", None, day, None)]
+    changes = spark.createDataFrame(feed, SCHEMAS["subscription_change"])
+    link = spark.createDataFrame([(1, 5, day)], SCHEMAS["link"])
+    short, short_changes = rates.short_subscriptions(subscription), rates.short_changes(changes)
+    assert "city" not in str(short.union(short_changes.drop("received_at")).collect())
+    assert rows(rates.first_counts(short, link)) == rows(rates.first_counts(subscription, link))
+    counts = rows(rates.count_changes(short, link, short_changes, None, None))
+    assert counts == rows(rates.count_changes(subscription, link, changes, None, None))
+    assert ("1000", 1, 0) in counts
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_rates_after_all_runs(spark, data_dir, scale):
     folder = f"{data_dir}/{scale}"
