@@ -159,3 +159,13 @@ def test_conversations_read_back_exactly(spark):
     assert [(t.role, t.text) for t in got[1].turns] == [("assistant" if i % 2 else "user", t or "") for i, t in enumerate(said)]
     assert got[1].loss_text == "".join(t or "" for t in said[1::2])
     assert len(got) == 3 and got[2].turns[0].role == ""
+
+
+def test_licence_notice_cut_before_its_usual_words(spark):
+    """Every paragraph is classified, also one without a word such as licence, permission or rights."""
+    # Made up for the test: the rest of a notice whose first words are missing.
+    cut = "free of charge, to any person obtaining a copy of this software and associated documentation files"
+    rows = [(i, f"on day {i} the shop was open to all who came by") for i in range(40)]
+    docs = spark.createDataFrame([*rows, (99, f"Some words.\n{cut}")], "doc_id long, text string")
+    found = licences.licence_notices(docs, licences.train(docs)).collect()
+    assert [(r.doc_id, r.family) for r in found] == [(99, "MIT")]
